@@ -101,3 +101,16 @@ SELECT product_id, COUNT(*) AS n_reviews, AVG(score) AS avg_score,
        COUNT(CASE WHEN {_SENT} = 'unknown' THEN 1 END) AS unknown
 FROM product_reviews GROUP BY product_id
 """
+
+PARSE_ADDRESSES_SQL = r"""
+SELECT review_id, address_raw AS original,
+       COALESCE(NULLIF(regexp_extract(address_raw, '\p{Nd}{5}', 0), ''), 'UNKNOWN') AS zip_code
+FROM product_reviews
+"""
+
+REVIEW_FEATURES_SQL = f"""
+SELECT review_id, product_id, category, {_NORM} AS normalized_text,
+       COALESCE(NULLIF(regexp_extract(address_raw, '\\p{{Nd}}{{5}}', 0), ''), 'UNKNOWN') AS zip_code,
+       {_SENT} AS sentiment, amount_zscore
+FROM ({_ZSCORE}) z
+"""
