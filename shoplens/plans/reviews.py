@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import reviews, sentiment_model
@@ -9,6 +11,8 @@ from shoplens.sources.storage import job_path
 from shoplens.sources.tables import read_table
 from shoplens.sources.writers import overwrite_table
 
+_log = logging.getLogger(__name__)
+
 
 def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "product_reviews")
@@ -45,10 +49,14 @@ def review_features(spark: SparkSession, data_dir: str, out_path: str | None = N
 
 
 def review_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train on reviews whose id does not end in 0 and label the held-out ones."""
+    """Train on reviews whose id does not end in 0, label the held-out ones and log the
+    held-out accuracy next to the majority-label baseline."""
     labelled = sentiment_model.labelled_reviews(_reviews(spark, data_dir))
     model = sentiment_model.train_sentiment(sentiment_model.training_split(labelled))
-    return sentiment_model.predict_sentiment(model, sentiment_model.held_out(labelled))
+    predictions = sentiment_model.predict_sentiment(model, sentiment_model.held_out(labelled))
+    score = sentiment_model.held_out_accuracy(predictions, labelled).first()
+    _log.info("sentiment model: held-out accuracy %s, majority label %s", score[0], score[1])
+    return predictions
 
 
 def review_sentiment_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

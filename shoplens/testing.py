@@ -64,3 +64,14 @@ def compare(spark_df, sql: str, data_dir: str, digits: int = 10) -> tuple[bool,
     only_spark = list((a - b).items())[:5]
     only_sql = list((b - a).items())[:5]
     return False, f"{len(got)} vs {len(expected)} rows; spark only {only_spark}; sql only {only_sql}"
+
+
+def plan_text(df, mode: str = "formatted") -> str:
+    """The text `DataFrame.explain` prints, captured."""
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(mode=mode)
+    return buf.getvalue()
