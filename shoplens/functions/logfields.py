@@ -32,51 +32,71 @@ def bracket_text(line: Column | str = "line") -> Column:
     return F.when(pos > 0, c.substr(pos + 1, F.length(c)))
 
 
-def log_date(line: Column | str = "line") -> Column:
-    """The dd/MMM/yyyy date that opens the bracket, with English month abbreviations."""
-    text = F.regexp_extract(bracket_text(line), r"^([0-9]{2}/[A-Za-z]{3}/[0-9]{4})", 1)
-    return F.when(text != "", F.try_to_date(text, "dd/MMM/yyyy"))
-
-
-def log_hour(line: Column | str = "line") -> Column:
-    """The integer between the first and second ':' after the first '['; NULL unless 0 to 23."""
-    parts = F.split(bracket_text(line), ":", -1)
-    raw = F.when(F.size(parts) >= 3, F.get(parts, 1))
-    hour = F.when(raw.rlike(_INTEGER_TEXT), raw.try_cast("int"))
-    return F.when(hour.between(0, 23), hour)
-
-
-def tokens(line: Column | str = "line") -> Column:
-    """The line split at runs of white space, without empty leading or trailing tokens."""
-    stripped = F.regexp_replace(_c(line), r"^\s+|\s+$", "")
-    return F.when(stripped != "", F.split(stripped, r"\s+", -1)).otherwise(F.array().cast("array<string>"))
-
-
-def status_code(toks: Column) -> Column:
-    """Second-to-last token as an integer; NULL with fewer than two tokens."""
-    tok = F.when(F.size(toks) >= 2, F.element_at(toks, -2))
-    return F.when(tok.rlike(_INTEGER_TEXT), tok.try_cast("int"))
-
-
-def bytes_sent(toks: Column) -> Column:
-    """Last token as an integer, 0 for '-'; NULL with fewer than two tokens."""
-    tok = F.when(F.size(toks) >= 2, F.element_at(toks, -1))
-    return F.when(tok == "-", F.lit(0).cast("bigint")).when(tok.rlike(_INTEGER_TEXT), tok.try_cast("bigint"))
-
-
-def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add ip, log_date, hour, status and bytes to a DataFrame of raw log lines."""
-    toks = tokens(line_col)
-    return (
-        lines.withColumn("_tokens", toks)
-        .withColumns(
-            {
-                "ip": client_ip(line_col),
-                "log_date": log_date(line_col),
-                "hour": log_hour(line_col),
-                "status": status_code(F.col("_tokens")),
-                "bytes": bytes_sent(F.col("_tokens")),
-            }
+# Characters other than the space that count as white space between tokens.
+_OTHER_WHITE = "\t\n\x0b\f\r"
+
+# The log fields parse_lines can add.
+FIELDS = ("ip", "log_date", "hour", "status", "bytes")
+
+
+def parse_lines(lines: DataFrame, line_col: str = "line", fields: tuple[str, ...] = FIELDS) -> DataFrame:
+    """Add the requested fields (ip, log_date, hour, status, bytes) to raw log lines.
+
+    log_date is the dd/MMM/yyyy date that opens the bracket (English month abbreviations);
+    hour the integer between the first and second ':' after the first '[', kept if 0 to 23;
+    status and bytes the second-to-last and last tokens when the line splits into at least two
+    tokens at runs of white space ('-' bytes is 0). Anything that does not parse is NULL.
+
+    The work is staged in projections so each intermediate (the text after '[', the line with
+    white space normalised, its last token) is computed once per line rather than once per use,
+    and only position and substring functions run over the whole line: request paths can carry
+    query strings of several kilobytes, on which a regular expression anchored at the end of the
+    line backtracks badly."""
+    line = F.col(line_col)
+    need_tokens = "status" in fields or "bytes" in fields
+    need_bracket = "log_date" in fields or "hour" in fields
+    stage = {}
+    if need_bracket:
+        stage["_after"] = bracket_text(line)
+    if need_tokens:
+        other = F.translate(line, _OTHER_WHITE, " " * len(_OTHER_WHITE))
+        stage["_text"] = F.trim(F.when(line.rlike("[\t\n\x0b\f\r]"), other).otherwise(line))
+    df = lines.withColumns(stage) if stage else lines
+
+    stage = {}
+    if need_bracket:
+        stage["_parts"] = F.split(F.col("_after"), ":", 3)
+        stage["_date_text"] = F.col("_after").substr(F.lit(1), F.lit(11))
+    if need_tokens:
+        text = F.col("_text")
+        last = F.substring_index(text, " ", -1)
+        stage["_last"] = F.when(F.instr(text, " ") > 0, last)
+        stage["_before"] = F.when(
+            F.instr(text, " ") > 0, F.rtrim(text.substr(F.lit(1), F.length(text) - F.length(last)))
         )
-        .drop("_tokens")
-    )
+    df = df.withColumns(stage) if stage else df
+
+    stage = {}
+    if need_bracket:
+        stage["_hour_text"] = F.when(F.size("_parts") >= 3, F.get(F.col("_parts"), 1))
+    if need_tokens:
+        stage["_status_text"] = F.substring_index(F.col("_before"), " ", -1)
+    df = df.withColumns(stage) if stage else df
+
+    out = {}
+    if "ip" in fields:
+        out["ip"] = client_ip(line)
+    if "log_date" in fields:
+        d = F.col("_date_text")
+        out["log_date"] = F.when(d.rlike(r"^[0-9]{2}/[A-Za-z]{3}/[0-9]{4}$"), F.try_to_date(d, "dd/MMM/yyyy"))
+    if "hour" in fields:
+        h = F.when(F.col("_hour_text").rlike(_INTEGER_TEXT), F.col("_hour_text").try_cast("int"))
+        out["hour"] = F.when(h.between(0, 23), h)
+    if "status" in fields:
+        st = F.col("_status_text")
+        out["status"] = F.when(st.rlike(_INTEGER_TEXT), st.try_cast("int"))
+    if "bytes" in fields:
+        b = F.col("_last")
+        out["bytes"] = F.when(b == "-", F.lit(0).cast("bigint")).when(b.rlike(_INTEGER_TEXT), b.try_cast("bigint"))
+    helpers = ["_after", "_text", "_parts", "_date_text", "_last", "_before", "_hour_text", "_status_text"]
+    return df.withColumns(out).drop(*helpers)

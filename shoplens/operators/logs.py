@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.logfields import client_ip, log_date, parse_lines, status_code, tokens
+from shoplens.functions.logfields import client_ip, parse_lines
 
 
 def dedupe_lines(lines: DataFrame) -> DataFrame:
@@ -42,7 +42,8 @@ def log_overview(lines: DataFrame) -> DataFrame:
 
 def lines_with_status(lines: DataFrame, code: int = 404) -> DataFrame:
     """Raw lines whose parsed status (second-to-last token) equals `code`."""
-    return lines.where(status_code(tokens("line")) == F.lit(code)).select("line")
+    parsed = parse_lines(lines.select("line"), fields=("status",))
+    return parsed.where(F.col("status") == F.lit(code)).select("line")
 
 
 def top_clients(lines: DataFrame, n: int = 10) -> DataFrame:
@@ -112,7 +113,7 @@ def approx_distinct_clients(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct IPs per log date, by HyperLogLog++ with relative standard
     deviation `rsd` (one small sketch per day, merged across tasks)."""
     return (
-        lines.select(client_ip("line").alias("ip"), log_date("line").alias("log_date"))
+        parse_lines(lines.select("line"), fields=("ip", "log_date"))
         .where(F.col("ip").isNotNull() & F.col("log_date").isNotNull())
         .groupBy("log_date")
         .agg(F.approx_count_distinct("ip", rsd).cast("bigint").alias("approx_ips"))

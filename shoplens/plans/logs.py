@@ -40,15 +40,15 @@ def top_clients(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
 
 
 def hourly_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return logs.hourly_requests(parse_lines(_lines(spark, data_dir)))
+    return logs.hourly_requests(parse_lines(_lines(spark, data_dir).select("line"), fields=("hour",)))
 
 
 def status_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return logs.status_bytes(parse_lines(_lines(spark, data_dir)))
+    return logs.status_bytes(parse_lines(_lines(spark, data_dir).select("line"), fields=("status", "bytes")))
 
 
 def error_rate_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    return logs.error_rate_by_hour(parse_lines(_lines(spark, data_dir)))
+    return logs.error_rate_by_hour(parse_lines(_lines(spark, data_dir).select("line"), fields=("hour", "status")))
 
 
 def approx_distinct_clients(spark: SparkSession, data_dir: str) -> DataFrame:

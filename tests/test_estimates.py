@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from shoplens.functions.logfields import client_ip, log_date
+from shoplens.functions.logfields import parse_lines
 from shoplens.plans import logs, reviews, sales
 from shoplens.sources.tables import read_table
 
@@ -24,7 +24,8 @@ def test_approx_unique_customers_within_5_percent(spark, sf01):
 
 
 def test_approx_distinct_clients_within_5_percent(spark, sf01):
-    lines = read_table(spark, sf01, "access_lines").select(client_ip().alias("ip"), log_date().alias("d"))
+    raw = read_table(spark, sf01, "access_lines")
+    lines = parse_lines(raw, fields=("ip", "log_date")).select("ip", F.col("log_date").alias("d"))
     exact = {r.d: r.n for r in lines.where("ip is not null and d is not null").groupBy("d")
              .agg(F.count_distinct("ip").alias("n")).collect()}
     got = {r.log_date: r.approx_ips for r in logs.approx_distinct_clients(spark, sf01).collect()}
