@@ -12,9 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
-
-
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
@@ -25,78 +22,48 @@ def client_ip(line: Column | str = "line") -> Column:
     return F.when(ip != "", ip)
 
 
-def bracket_text(line: Column | str = "line") -> Column:
-    """Everything after the first '[' of the line; NULL when there is none."""
-    c = _c(line)
-    pos = F.instr(c, "[")
-    return F.when(pos > 0, c.substr(pos + 1, F.length(c)))
-
-
-# Characters other than the space that count as white space between tokens.
-_OTHER_WHITE = "\t\n\x0b\f\r"
+# Patterns over the line, each anchored at its start and written with possessive quantifiers,
+# so a match costs one pass over the line however long its request path is. Status and bytes
+# are read from the reversed line, where the last two tokens come first.
+_DATE = r"^[^\[]*+\[([0-9]{2}/[A-Za-z]{3}/[0-9]{4})"
+_HOUR = r"^[^\[]*+\[[^:]*+:([+-]?[0-9]++):"
+_REV_LAST = r"^\s*+([0-9]++[+-]?|-)\s++\S"
+_REV_SECOND = r"^\s*+\S++\s++([0-9]++[+-]?)(?:\s|$)"
 
 # The log fields parse_lines can add.
 FIELDS = ("ip", "log_date", "hour", "status", "bytes")
 
 
+def log_date(line: Column | str = "line") -> Column:
+    """The dd/MMM/yyyy date that opens the first bracket (English month abbreviations)."""
+    text = F.regexp_extract(_c(line), _DATE, 1)
+    return F.try_to_date(F.nullif(text, F.lit("")), "dd/MMM/yyyy")
+
+
+def log_hour(line: Column | str = "line") -> Column:
+    """The integer between the first and second ':' after the first '['; NULL unless 0 to 23."""
+    hour = F.nullif(F.regexp_extract(_c(line), _HOUR, 1), F.lit("")).try_cast("int")
+    return F.when(hour.between(0, 23), hour)
+
+
+def status_code(line: Column | str = "line") -> Column:
+    """The second-to-last white-space separated token as an integer; NULL when the line has
+    fewer than two tokens or that token is not an integer."""
+    token = F.reverse(F.regexp_extract(F.reverse(_c(line)), _REV_SECOND, 1))
+    return F.nullif(token, F.lit("")).try_cast("int")
+
+
+def bytes_sent(line: Column | str = "line") -> Column:
+    """The last token as an integer, 0 for '-'; NULL with fewer than two tokens or when the
+    token is neither."""
+    token = F.reverse(F.regexp_extract(F.reverse(_c(line)), _REV_LAST, 1))
+    return F.when(token == "-", F.lit(0).cast("bigint")).otherwise(F.nullif(token, F.lit("")).try_cast("bigint"))
+
+
+_PARSERS = {"ip": client_ip, "log_date": log_date, "hour": log_hour, "status": status_code, "bytes": bytes_sent}
+
+
 def parse_lines(lines: DataFrame, line_col: str = "line", fields: tuple[str, ...] = FIELDS) -> DataFrame:
-    """Add the requested fields (ip, log_date, hour, status, bytes) to raw log lines.
-
-    log_date is the dd/MMM/yyyy date that opens the bracket (English month abbreviations);
-    hour the integer between the first and second ':' after the first '[', kept if 0 to 23;
-    status and bytes the second-to-last and last tokens when the line splits into at least two
-    tokens at runs of white space ('-' bytes is 0). Anything that does not parse is NULL.
-
-    The work is staged in projections so each intermediate (the text after '[', the line with
-    white space normalised, its last token) is computed once per line rather than once per use,
-    and only position and substring functions run over the whole line: request paths can carry
-    query strings of several kilobytes, on which a regular expression anchored at the end of the
-    line backtracks badly."""
-    line = F.col(line_col)
-    need_tokens = "status" in fields or "bytes" in fields
-    need_bracket = "log_date" in fields or "hour" in fields
-    stage = {}
-    if need_bracket:
-        stage["_after"] = bracket_text(line)
-    if need_tokens:
-        other = F.translate(line, _OTHER_WHITE, " " * len(_OTHER_WHITE))
-        stage["_text"] = F.trim(F.when(line.rlike("[\t\n\x0b\f\r]"), other).otherwise(line))
-    df = lines.withColumns(stage) if stage else lines
-
-    stage = {}
-    if need_bracket:
-        stage["_parts"] = F.split(F.col("_after"), ":", 3)
-        stage["_date_text"] = F.col("_after").substr(F.lit(1), F.lit(11))
-    if need_tokens:
-        text = F.col("_text")
-        last = F.substring_index(text, " ", -1)
-        stage["_last"] = F.when(F.instr(text, " ") > 0, last)
-        stage["_before"] = F.when(
-            F.instr(text, " ") > 0, F.rtrim(text.substr(F.lit(1), F.length(text) - F.length(last)))
-        )
-    df = df.withColumns(stage) if stage else df
-
-    stage = {}
-    if need_bracket:
-        stage["_hour_text"] = F.when(F.size("_parts") >= 3, F.get(F.col("_parts"), 1))
-    if need_tokens:
-        stage["_status_text"] = F.substring_index(F.col("_before"), " ", -1)
-    df = df.withColumns(stage) if stage else df
-
-    out = {}
-    if "ip" in fields:
-        out["ip"] = client_ip(line)
-    if "log_date" in fields:
-        d = F.col("_date_text")
-        out["log_date"] = F.when(d.rlike(r"^[0-9]{2}/[A-Za-z]{3}/[0-9]{4}$"), F.try_to_date(d, "dd/MMM/yyyy"))
-    if "hour" in fields:
-        h = F.when(F.col("_hour_text").rlike(_INTEGER_TEXT), F.col("_hour_text").try_cast("int"))
-        out["hour"] = F.when(h.between(0, 23), h)
-    if "status" in fields:
-        st = F.col("_status_text")
-        out["status"] = F.when(st.rlike(_INTEGER_TEXT), st.try_cast("int"))
-    if "bytes" in fields:
-        b = F.col("_last")
-        out["bytes"] = F.when(b == "-", F.lit(0).cast("bigint")).when(b.rlike(_INTEGER_TEXT), b.try_cast("bigint"))
-    helpers = ["_after", "_text", "_parts", "_date_text", "_last", "_before", "_hour_text", "_status_text"]
-    return df.withColumns(out).drop(*helpers)
+    """Add the requested fields (ip, log_date, hour, status, bytes) to raw log lines; anything
+    that does not parse is NULL and no line fails."""
+    return lines.withColumns({f: _PARSERS[f](line_col) for f in fields})

@@ -58,21 +58,30 @@ def top_clients(lines: DataFrame, n: int = 10) -> DataFrame:
     )
 
 
+def _is_null_group(key: str):
+    """True for the group of NULL keys. Reports group every line and drop that group after
+    aggregating: a filter on a parsed field before the aggregate would be pushed below the
+    projection into the scan, where Spark evaluates the parse again for the filter."""
+    return F.max(F.col(key).isNull()).alias("_null_key")
+
+
 def hourly_requests(parsed: DataFrame) -> DataFrame:
     """Requests per hour of day as written in the log; empty hours are absent."""
     return (
-        parsed.where(F.col("hour").isNotNull())
-        .groupBy("hour")
-        .agg(F.count(F.lit(1)).alias("requests"))
+        parsed.groupBy("hour")
+        .agg(F.count(F.lit(1)).alias("requests"), _is_null_group("hour"))
+        .where(~F.col("_null_key"))
+        .drop("_null_key")
     )
 
 
 def status_bytes(parsed: DataFrame) -> DataFrame:
     """Bytes sent per status, over lines where both parse."""
     return (
-        parsed.where(F.col("status").isNotNull() & F.col("bytes").isNotNull())
-        .groupBy("status")
-        .agg(F.sum("bytes").cast("bigint").alias("total_bytes"))
+        parsed.groupBy("status")
+        .agg(F.sum("bytes").cast("bigint").alias("total_bytes"), F.count("bytes").alias("_n"), _is_null_group("status"))
+        .where(~F.col("_null_key") & (F.col("_n") > 0))
+        .drop("_null_key", "_n")
     )
 
 
@@ -96,15 +105,17 @@ def daily_traffic_report(requests: DataFrame) -> DataFrame:
 def error_rate_by_hour(parsed: DataFrame) -> DataFrame:
     """Per hour: requests with a status, server (5xx) and client (4xx) errors, and the share
     of server errors."""
-    s = F.col("status")
+    st = F.col("status")
     return (
-        parsed.where(F.col("hour").isNotNull() & s.isNotNull())
-        .groupBy("hour")
+        parsed.groupBy("hour")
         .agg(
-            F.count(F.lit(1)).alias("requests"),
-            F.count(F.when(s.between(500, 599), 1)).alias("server_errors"),
-            F.count(F.when(s.between(400, 499), 1)).alias("client_errors"),
+            F.count(st).alias("requests"),
+            F.count(F.when(st.between(500, 599), 1)).alias("server_errors"),
+            F.count(F.when(st.between(400, 499), 1)).alias("client_errors"),
+            _is_null_group("hour"),
         )
+        .where(~F.col("_null_key") & (F.col("requests") > 0))
+        .drop("_null_key")
         .withColumn("error_share", F.col("server_errors").cast("double") / F.col("requests").cast("double"))
     )
 
@@ -114,7 +125,12 @@ def approx_distinct_clients(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
     deviation `rsd` (one small sketch per day, merged across tasks)."""
     return (
         parse_lines(lines.select("line"), fields=("ip", "log_date"))
-        .where(F.col("ip").isNotNull() & F.col("log_date").isNotNull())
         .groupBy("log_date")
-        .agg(F.approx_count_distinct("ip", rsd).cast("bigint").alias("approx_ips"))
+        .agg(
+            F.approx_count_distinct("ip", rsd).cast("bigint").alias("approx_ips"),
+            F.count("ip").alias("_n"),
+            _is_null_group("log_date"),
+        )
+        .where(~F.col("_null_key") & (F.col("_n") > 0))
+        .drop("_null_key", "_n")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplens.functions.logfields import parse_lines
 from shoplens.operators import logs
 from shoplens.sources.storage import job_path
-from shoplens.sources.tables import read_table
+from shoplens.sources.tables import read_table, spread_for_cpu
 from shoplens.sources.writers import overwrite_table
 
 
@@ -15,6 +15,11 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "access_lines")
 
 
+def _lines_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw lines, spread over the cores first if the scan alone would not use them all."""
+    return spread_for_cpu(_lines(spark, data_dir).select("line"))
+
+
 def ingest_access_log(lines: DataFrame, out_path: str) -> DataFrame:
     """Parse raw lines into the request table, drop re-shipped repeats and write it partitioned
     by log_date, replacing any earlier output; returns the table read back."""
@@ -32,7 +37,7 @@ def log_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lines_with_status(spark: SparkSession, data_dir: str, code: int = 404) -> DataFrame:
-    return logs.lines_with_status(_lines(spark, data_dir), code)
+    return logs.lines_with_status(_lines_to_parse(spark, data_dir), code)
 
 
 def top_clients(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
@@ -40,19 +45,19 @@ def top_clients(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
 
 
 def hourly_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return logs.hourly_requests(parse_lines(_lines(spark, data_dir).select("line"), fields=("hour",)))
+    return logs.hourly_requests(parse_lines(_lines_to_parse(spark, data_dir), fields=("hour",)))
 
 
 def status_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return logs.status_bytes(parse_lines(_lines(spark, data_dir).select("line"), fields=("status", "bytes")))
+    return logs.status_bytes(parse_lines(_lines_to_parse(spark, data_dir), fields=("status", "bytes")))
 
 
 def error_rate_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    return logs.error_rate_by_hour(parse_lines(_lines(spark, data_dir).select("line"), fields=("hour", "status")))
+    return logs.error_rate_by_hour(parse_lines(_lines_to_parse(spark, data_dir), fields=("hour", "status")))
 
 
 def approx_distinct_clients(spark: SparkSession, data_dir: str) -> DataFrame:
-    return logs.approx_distinct_clients(_lines(spark, data_dir))
+    return logs.approx_distinct_clients(_lines_to_parse(spark, data_dir))
 
 
 def daily_traffic_report(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
