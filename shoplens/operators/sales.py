@@ -225,7 +225,10 @@ def order_gaps(orders: DataFrame) -> DataFrame:
     rows = (
         orders.select("customer_id", "order_id", parse_iso_date("order_date").alias("order_date"))
         .where(F.col("order_date").isNotNull())
+        .repartition("customer_id", "order_date")
     )
+    # One shuffle by (customer, day) serves the per-order-id counts, the per-day summary and
+    # the join between them.
     groups = rows.groupBy("customer_id", "order_date", "order_id").agg(F.count(F.lit(1)).alias("_k"))
     days = groups.groupBy("customer_id", "order_date").agg(
         (F.count(F.lit(1)) > F.count("order_id")).alias("_has_null"),

@@ -27,9 +27,11 @@ def running_balance(clean: DataFrame) -> DataFrame:
 
     An account with many rows is not one task: the balance is the account's total of earlier
     days (a window over one row per account and day, which the calendar bounds) plus the
-    running total within the day (a window over one account-day)."""
+    running total within the day (a window over one account-day). Both read one shuffle of
+    the rows by (account, day)."""
     x = as_money("amount")
-    daily = clean.groupBy("account_id", "tx_date").agg(F.sum(x).alias("_day_total"))
+    rows = clean.select("tx_id", "account_id", "tx_date", "amount").repartition("account_id", "tx_date")
+    daily = rows.groupBy("account_id", "tx_date").agg(F.sum(x).alias("_day_total"))
     before = F.sum("_day_total").over(
         Window.partitionBy("account_id").orderBy("tx_date").rowsBetween(Window.unboundedPreceding, -1)
     )
@@ -37,8 +39,7 @@ def running_balance(clean: DataFrame) -> DataFrame:
     within = F.sum(x).over(
         Window.partitionBy("account_id", "tx_date").orderBy("tx_id").rowsBetween(Window.unboundedPreceding, 0)
     )
-    rows = clean.select("tx_id", "account_id", "tx_date", "amount").withColumn("_within", within)
-    return rows.join(daily, ["account_id", "tx_date"], "inner").select(
+    return rows.withColumn("_within", within).join(daily, ["account_id", "tx_date"], "inner").select(
         "tx_id", "account_id", "tx_date", "amount",
         (F.col("_before") + F.col("_within")).cast("double").alias("running_balance"),
     )
