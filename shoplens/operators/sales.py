@@ -337,3 +337,29 @@ def order_amount_quantiles(orders: DataFrame, accuracy: int = 10000) -> DataFram
         .agg(F.count("amount").alias("n"), q.alias("_q"))
         .select("category", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
     )
+
+
+def cohort_retention(clean_orders: DataFrame) -> DataFrame:
+    """Monthly cohorts over clean orders (typed order_date): a customer's cohort is the month of
+    their first order. Per (cohort_month, months_since_first): the customers of the cohort
+    who ordered in that month, the cohort size and their ratio. Only aggregates and joins on
+    the customer: no window over a customer's orders, so a very active customer costs one row
+    per month."""
+    active = clean_orders.select(
+        "customer_id", F.trunc("order_date", "month").alias("_month")
+    ).distinct()
+    first = active.groupBy("customer_id").agg(F.min("_month").alias("_cohort"))
+    sizes = first.groupBy("_cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
+    return (
+        active.join(first, "customer_id")
+        .groupBy("_cohort", F.months_between("_month", "_cohort").cast("int").alias("months_since_first"))
+        .agg(F.count(F.lit(1)).alias("active_customers"))
+        .join(sizes, "_cohort")
+        .select(
+            F.date_format("_cohort", "yyyy-MM").alias("cohort_month"),
+            "months_since_first",
+            "active_customers",
+            "cohort_size",
+            (F.col("active_customers").cast("double") / F.col("cohort_size").cast("double")).alias("retention"),
+        )
+    )

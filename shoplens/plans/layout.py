@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import joins, layout
+from shoplens.operators import joins, layout, sales
 from shoplens.sources.storage import job_path
 from shoplens.sources.tables import read_table
 from shoplens.sources.writers import filtered_scan, save_bucketed, write_partitioned
@@ -76,6 +76,20 @@ def bucketed_order_store(spark: SparkSession, data_dir: str, table: str = "shop_
     return save_bucketed(_orders(spark, data_dir), table, "customer_id", buckets, path).select(*ORDER_COLUMNS)
 
 
+def bucketed_customer_revenue(spark: SparkSession, data_dir: str, buckets: int = 32) -> DataFrame:
+    """customer_revenue over orders and customers saved as tables bucketed by customer_id with
+    the same bucket count: the aggregation and the join read the buckets in place, so neither
+    table is shuffled."""
+    orders = save_bucketed(_orders(spark, data_dir), "shop_orders_by_customer", "customer_id", buckets,
+                           job_path(spark, "tables", "shop_orders_by_customer"))
+    customers = save_bucketed(
+        read_table(spark, data_dir, "shop_customers").select("customer_id", "name"),
+        "shop_customer_names_by_customer", "customer_id", buckets,
+        job_path(spark, "tables", "shop_customer_names_by_customer"),
+    )
+    return sales.customer_revenue(orders, customers)
+
+
 # Reference SQL (DuckDB).
 
 KEY_SKEW_SQL = """
@@ -108,3 +122,10 @@ JOIN (SELECT DISTINCT customer_id, name, city FROM shop_customers) c ON o.custom
 JOIN (SELECT DISTINCT category, description FROM category_info) d ON o.category = d.category
 WHERE o.region = 'Calderwick'
 """
+
+BUCKETED_CUSTOMER_REVENUE_SQL = """
+SELECT o.customer_id, c.name, CAST(SUM(CAST(o.amount AS DECIMAL(18,2))) AS DOUBLE) AS total_revenue,
+       COUNT(o.order_id) AS order_count
+FROM shop_orders o JOIN (SELECT DISTINCT customer_id, name FROM shop_customers) c ON o.customer_id = c.customer_id
+GROUP BY o.customer_id, c.name
+"""

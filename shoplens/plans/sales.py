@@ -117,6 +117,11 @@ def customer_lifetime_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.customer_lifetime_summary(clean)
 
 
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    clean, _ = split_orders(_orders(spark, data_dir))
+    return sales.cohort_retention(clean)
+
+
 def delivery_sla_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.delivery_sla_by_region(columns.add_delivery_days(_orders(spark, data_dir)))
 
@@ -361,3 +366,17 @@ SELECT o.order_id, o.customer_id, o.category, o.amount, r.tax_rate,
 FROM shop_orders o LEFT JOIN (SELECT category, MAX(tax_rate) AS tax_rate FROM category_info GROUP BY category) r
   ON o.category = r.category
 """
+
+CUSTOMER_COHORT_RETENTION_SQL = f"""
+WITH c AS (SELECT DISTINCT * FROM shop_orders),
+     v AS (SELECT customer_id, order_id, amount, {_ISO.format(c='order_date')} AS d FROM c),
+     ok AS (SELECT * FROM v WHERE order_id IS NOT NULL AND d IS NOT NULL AND amount IS NOT NULL AND amount >= 0),
+     a AS (SELECT DISTINCT customer_id, date_trunc('month', d) AS m FROM ok),
+     f AS (SELECT customer_id, MIN(m) AS cohort FROM a GROUP BY customer_id),
+     s AS (SELECT cohort, COUNT(*) AS cohort_size FROM f GROUP BY cohort),
+     g AS (SELECT f.cohort, CAST(date_diff('month', f.cohort, a.m) AS INTEGER) AS months_since_first, COUNT(*) AS active_customers
+           FROM a JOIN f ON a.customer_id = f.customer_id GROUP BY 1, 2)
+SELECT strftime(g.cohort, '%Y-%m') AS cohort_month, g.months_since_first, g.active_customers, s.cohort_size,
+       CAST(g.active_customers AS DOUBLE) / CAST(s.cohort_size AS DOUBLE) AS retention
+FROM g JOIN s ON g.cohort = s.cohort
+"""

@@ -54,3 +54,14 @@ def test_top_k_plans(spark, sf001):
 def test_salted_join_spreads_on_salt(spark, sf001):
     plan = plan_text(sales.salted_join(spark, sf001))
     assert "hashpartitioning(category" in plan and "_salt" in plan
+
+
+def test_bucketed_tables_join_without_shuffle(spark, sf001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_text(layout.bucketed_customer_revenue(spark, sf001), "simple")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    below_sort = plan.split("Exchange rangepartitioning", 1)[1]
+    assert "SortMergeJoin" in below_sort and "Exchange" not in below_sort
+    assert below_sort.count("Bucketed: true") == 2
