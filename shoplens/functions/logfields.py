@@ -67,3 +67,16 @@ def parse_lines(lines: DataFrame, line_col: str = "line", fields: tuple[str, ...
     """Add the requested fields (ip, log_date, hour, status, bytes) to raw log lines; anything
     that does not parse is NULL and no line fails."""
     return lines.withColumns({f: _PARSERS[f](line_col) for f in fields})
+
+
+_TIME = r"^[^\[]*+\[[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:([0-9]{2}):([0-9]{2}):([0-9]{2})"
+
+
+def log_seconds(line: Column | str = "line") -> Column:
+    """Seconds since 1970-01-01 00:00:00 of the time written in the bracket, as written (the
+    zone offset is ignored, like the hour); NULL unless date and time are valid."""
+    c = _c(line)
+    h, m, s = (F.regexp_extract(c, _TIME, i).try_cast("int") for i in (1, 2, 3))
+    ok = h.between(0, 23) & m.between(0, 59) & s.between(0, 59)
+    day = F.unix_date(log_date(c)).cast("bigint")
+    return F.when(ok, day * 86400 + h * 3600 + m * 60 + s)

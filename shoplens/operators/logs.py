@@ -6,10 +6,10 @@ crawler IP that writes a tenth of all lines reaches the shuffle as one row per t
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.logfields import client_ip, parse_lines
+from shoplens.functions.logfields import client_ip, log_seconds, parse_lines
 
 
 def dedupe_lines(lines: DataFrame) -> DataFrame:
@@ -134,3 +134,55 @@ def approx_distinct_clients(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
         .where(~F.col("_null_key") & (F.col("_n") > 0))
         .drop("_null_key", "_n")
     )
+
+
+def client_sessions(lines: DataFrame, gap_seconds: int = 1800, bucket_seconds: int = 3600) -> DataFrame:
+    """Sessions of each client IP: a client's lines in the order of their written time, with a
+    new session whenever more than `gap_seconds` pass between two consecutive lines. One row
+    per session: ip, session_start and session_end (written local time), requests and
+    duration_seconds. Lines without an IP or a valid time are left out.
+
+    A crawler can write a large share of all lines, so sessions are not found with a window
+    over a whole IP. Lines are cut into (ip, time bucket) slices and sessions are found within
+    each slice; a window over one summary row per slice (which the calendar bounds) then decides
+    whether a slice continues the previous slice's last session and numbers the sessions."""
+    t = log_seconds("line")
+    rows = (
+        lines.select(client_ip("line").alias("ip"), t.alias("_t"))
+        .where(F.col("ip").isNotNull() & F.col("_t").isNotNull())
+        .withColumn("_b", F.floor(F.col("_t") / bucket_seconds))
+    )
+    in_slice = Window.partitionBy("ip", "_b").orderBy("_t")
+    gap = F.col("_t") - F.lag("_t").over(in_slice)
+    rows = rows.withColumn("_new", F.when(gap > gap_seconds, 1).otherwise(0))
+    rows = rows.withColumn("_local", F.sum("_new").over(in_slice.rowsBetween(Window.unboundedPreceding, 0)))
+
+    slices = rows.groupBy("ip", "_b").agg(
+        F.min("_t").alias("_first"), F.max("_t").alias("_last"), F.sum("_new").alias("_inner")
+    )
+    by_ip = Window.partitionBy("ip").orderBy("_b")
+    starts_new = F.coalesce(F.col("_first") - F.lag("_last").over(by_ip) > gap_seconds, F.lit(True))
+    slices = slices.withColumn("_opens", starts_new.cast("int")).withColumn(
+        "_started", F.col("_inner") + F.col("_opens")
+    )
+    before = F.coalesce(F.sum("_started").over(by_ip.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    slices = slices.select("ip", "_b", "_opens", before.alias("_before"))
+
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+    def as_time(seconds):
+        return epoch + F.make_dt_interval(secs=seconds)
+
+    return (
+        rows.join(slices, ["ip", "_b"])
+        .withColumn("_session", F.col("_before") + F.col("_local") + F.col("_opens"))
+        .groupBy("ip", "_session")
+        .agg(F.min("_t").alias("_s"), F.max("_t").alias("_e"), F.count(F.lit(1)).alias("requests"))
+        .select(
+            "ip",
+            as_time(F.col("_s")).alias("session_start"),
+            as_time(F.col("_e")).alias("session_end"),
+            "requests",
+            (F.col("_e") - F.col("_s")).alias("duration_seconds"),
+        )
+    )

@@ -60,6 +60,11 @@ def approx_distinct_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.approx_distinct_clients(_lines_to_parse(spark, data_dir))
 
 
+def session_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Client sessions (30-minute gaps) over the deduplicated request lines."""
+    return logs.client_sessions(logs.dedupe_lines(_lines(spark, data_dir)).select("line"))
+
+
 def daily_traffic_report(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Per day and hour traffic from the deduplicated request table, written as a table."""
     report = logs.daily_traffic_report(logs.ingest_lines(_lines(spark, data_dir)))
@@ -129,3 +134,16 @@ SELECT log_date, hour, COUNT(*) AS requests, COUNT(DISTINCT ip) AS distinct_ips,
        CAST(COALESCE(SUM(bytes), 0) AS BIGINT) AS total_bytes
 FROM ({ACCESS_LOG_INGEST_SQL}) i WHERE log_date IS NOT NULL AND hour IS NOT NULL GROUP BY log_date, hour
 """
+
+SESSION_REQUESTS_SQL = r"""
+WITH d AS (SELECT DISTINCT ON (source, line_no) line FROM access_lines),
+     p AS (SELECT NULLIF(split_part(line, ' ', 1), '') AS ip,
+                  CAST(try_strptime(regexp_extract(line, '^[^\[]*\[([0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2})', 1),
+                                    '%d/%b/%Y:%H:%M:%S') AS TIMESTAMP) AS ts FROM d),
+     q AS (SELECT ip, ts, CASE WHEN ts - lag(ts) OVER (PARTITION BY ip ORDER BY ts) > INTERVAL 1800 SECOND THEN 1 ELSE 0 END AS new
+           FROM p WHERE ip IS NOT NULL AND ts IS NOT NULL),
+     r AS (SELECT ip, ts, SUM(new) OVER (PARTITION BY ip ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM q)
+SELECT ip, MIN(ts) AS session_start, MAX(ts) AS session_end, COUNT(*) AS requests,
+       CAST(epoch(MAX(ts)) - epoch(MIN(ts)) AS BIGINT) AS duration_seconds
+FROM r GROUP BY ip, sid
+"""

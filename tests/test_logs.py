@@ -78,3 +78,47 @@ def test_empty_input(spark):
     assert logs.log_overview(empty).first() == Row(total_lines=0, distinct_ips=0)
     assert logs.top_clients(empty).count() == 0
     assert logs.hourly_requests(parse_lines(empty)).count() == 0
+
+
+def _brute_sessions(rows, gap):
+    out = []
+    by_ip = {}
+    for ip, t in rows:
+        by_ip.setdefault(ip, []).append(t)
+    for ip, ts in by_ip.items():
+        ts.sort()
+        start = prev = ts[0]
+        n = 1
+        for t in ts[1:]:
+            if (t - prev).total_seconds() > gap:
+                out.append((ip, start, prev, n))
+                start, n = t, 0
+            n += 1
+            prev = t
+        out.append((ip, start, prev, n))
+    return sorted(out)
+
+
+def test_sessions_match_brute_force(spark):
+    base = dt.datetime(2023, 10, 1, 0, 0, 0)
+    offsets = {
+        # Made-up clients: a busy one crossing many hour buckets, one with gaps exactly on the
+        # limit and one second over it, and a line stamped late.
+        "10.0.0.9": [i * 600 for i in range(40)] + [40 * 600 + 1801, 40 * 600 + 1801 + 3600 * 5],
+        "10.0.0.8": [0, 1800, 3600, 5401, 5401, 9000],
+        "10.0.0.7": [7200, 100, 7300],
+    }
+    lines, truth = [], []
+    n = 0
+    for ip, offs in offsets.items():
+        for o in offs:
+            t = base + dt.timedelta(seconds=o)
+            stamp = t.strftime("%d/%b/%Y:%H:%M:%S")
+            lines.append(("s.log", n, f'{ip} - - [{stamp} +0900] "GET / HTTP/1.1" 200 1'))
+            truth.append((ip, t))
+            n += 1
+    lines.append(("s.log", n, "garbage line"))
+    df = spark.createDataFrame(lines, "source string, line_no bigint, line string")
+    got = sorted((r.ip, r.session_start, r.session_end, r.requests) for r in logs.client_sessions(df).collect())
+    assert got == _brute_sessions(truth, 1800)
+    assert all(r.duration_seconds >= 0 for r in logs.client_sessions(df).collect())
