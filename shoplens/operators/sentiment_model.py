@@ -61,15 +61,16 @@ def predict_sentiment(model: PipelineModel, df: DataFrame) -> DataFrame:
 
 def held_out_accuracy(predictions: DataFrame, labelled: DataFrame) -> DataFrame:
     """One row: held-out accuracy and the accuracy of always predicting the most common
-    training label."""
+    training label (a scalar subquery, so no join is needed for it)."""
     truth = held_out(labelled).select("review_id", "label_text")
     majority = (
         training_split(labelled).groupBy("label_text").count()
         .orderBy(F.col("count").desc(), "label_text").limit(1)
-        .select(F.col("label_text").alias("_majority"))
+        .select("label_text")
+        .scalar()
     )
-    j = predictions.join(truth, "review_id").crossJoin(majority)
+    j = predictions.join(truth, "review_id")
     return j.agg(
         F.avg((F.col("predicted") == F.col("label_text")).cast("double")).alias("accuracy"),
-        F.avg((F.col("_majority") == F.col("label_text")).cast("double")).alias("majority_accuracy"),
+        F.avg((F.col("label_text") == majority).cast("double")).alias("majority_accuracy"),
     )
