@@ -115,3 +115,21 @@ def test_running_balance_against_brute_force(spark):
     assert got == {"T2": 5.0, "T1": 4.9, "T3": 6.0, "T5": -3.0}
     summary = {(r.account_id, r.tx_month): tuple(r)[2:] for r in txns.account_monthly_summary(clean).collect()}
     assert summary[("A", "2023-01")] == (6.1, -0.1, 6.0, 3)
+
+
+@pytest.mark.parametrize("slices", [2, 3, 64])
+def test_sliced_ranks_equal_window_ranks(spark, sf001, slices):
+    from shoplens.sources.tables import read_table
+
+    bars = series.distinct_bars(read_table(spark, sf001, "price_bars")).select("symbol", "trade_date", "close", "volume")
+    # Made-up bars: ties on one date across symbols, NULL closes, and a date of one bar.
+    extra = spark.createDataFrame(
+        [("ZZZA", d(2022, 1, 3), 100.0, 1), ("ZZZB", d(2022, 1, 3), 100.0, None), ("ZZZC", d(2022, 1, 3), None, 5),
+         ("ZZZD", d(2022, 1, 3), None, None), ("ZZZE", d(2030, 1, 1), 1.0, 1)],
+        "symbol string, trade_date date, close double, volume bigint",
+    )
+    df = bars.unionByName(extra)
+    kinds = ("rank", "dense_rank", "row_number")
+    plain = series.ranks_by_close(df, kinds)
+    sliced = series.ranks_by_close(df, kinds, slices=slices, max_rows=0)
+    assert sorted(map(tuple, sliced.select(*plain.columns).collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
