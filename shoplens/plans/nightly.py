@@ -7,6 +7,8 @@ tables written, with their paths and row counts.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import joins, sales, txns
@@ -17,7 +19,8 @@ from shoplens.sources.tables import read_table
 from shoplens.sources.writers import overwrite_table
 
 
-def nightly_batch(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+def nightly_batch(spark: SparkSession, data_dir: str, out_root: str | None = None,
+                  parallel_jobs: int = 4) -> DataFrame:
     """Run the nightly loads and reports over the exports in `data_dir`."""
     out = out_root or job_path(spark, "nightly")
 
@@ -49,8 +52,13 @@ def nightly_batch(spark: SparkSession, data_dir: str, out_root: str | None = Non
         "txn_by_category": txns.monthly_report(clean_txns, "category"),
         "txn_by_account": txns.account_monthly_summary(clean_txns),
     }
-    for name, df in reports.items():
-        written[name] = overwrite_table(df, f"{out}/{name}")
+    # The reports are independent: their jobs are submitted from a few threads at once, so small
+    # jobs share the cluster instead of queueing behind each other.
+    with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
+        done = pool.map(lambda item: (item[0], overwrite_table(item[1], f"{out}/{item[0]}")), reports.items())
+        written.update(dict(done))
+        counts = dict(pool.map(lambda item: (item[0], item[1].count()), written.items()))
 
-    rows = [(name, f"{out}/{name}", df.count()) for name, df in written.items()]
+    paths = {"orders/clean": f"{out}/orders/clean", "transactions/clean": f"{out}/transactions/clean"}
+    rows = [(name, paths.get(name, f"{out}/{name}"), counts[name]) for name in written]
     return spark.createDataFrame(rows, "table string, path string, rows bigint")
