@@ -9,6 +9,7 @@ ORDER_SCHEMA = (
     "order_id string, customer_id string, product_id string, category string, amount double, quantity int, "
     "order_date string, delivery_date string, status string, region string"
 )
+# Made-up orders for the test: boundary amounts, NULL ids and amounts, a repeated row, bad dates.
 ORDERS = [
     ("O1", "C1", "P1", "Books", 100.0, 2, "2023-01-05", "2023-01-07", "delivered", "R1"),
     ("O2", "C1", "P2", "Books", 500.0, 1, "2023-01-05", "2023-01-03", "delivered", "R1"),
@@ -77,6 +78,7 @@ def test_top_orders_and_top_per_category(spark):
 
 
 def test_segments_and_above_average(spark):
+    # Made-up customers for the test.
     customers = spark.createDataFrame(
         [("C1", "Ann", "X"), ("C1", "Ann", "X"), ("C2", "Bo", None), ("C9", "Nobody", "Y")],
         "customer_id string, name string, city string",

@@ -10,6 +10,7 @@ from shoplens.functions.text import normalize_text
 from shoplens.operators import reviews, series, txns
 
 d = dt.date
+# Made-up price bars for the test: a repeated bar, a zero and a NULL close, a gap in the days.
 BARS = [
     ("AAAA", d(2023, 1, 2), 10.0, 100),
     ("AAAA", d(2023, 1, 3), 12.0, None),
@@ -105,6 +106,7 @@ def test_sentiment_labels(spark):
 
 
 def test_running_balance_against_brute_force(spark):
+    # Made-up transactions for the test: a retry, an invalid date, two on one day.
     raw = [("T3", "A", 1.10, "deposit", "2023-01-02", None), ("T1", "A", -0.10, "fee", "2023-01-02", None),
            ("T2", "A", 5.00, "deposit", "2023-01-01", "x"), ("T2", "A", 5.00, "deposit", "2023-01-01", "x"),
            ("T4", "A", 2.00, "deposit", "2023-06-31", None), ("T5", "B", -3.00, "withdrawal", "2023-01-01", None)]
