@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from shoplens.functions.labels import skew_level
+from shoplens.sources.storage import shared_root
 
 # Storage levels by name. MEMORY_ONLY_SER and MEMORY_AND_DISK_SER are accepted as the names older
 # Spark releases used for what are now MEMORY_ONLY and MEMORY_AND_DISK.
@@ -155,5 +156,6 @@ def iterate_table(df: DataFrame, n: int = 10, step: Callable[[DataFrame, int], D
                 df.write.mode("overwrite").parquet(f"{state_path}/step={i}")
                 df = spark.read.parquet(f"{state_path}/step={i}")
             else:
+                shared_root(spark)
                 df = df.checkpoint(eager=True)
     return df

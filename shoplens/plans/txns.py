@@ -7,7 +7,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import layout, txns
-from shoplens.sources.storage import job_path
+from shoplens.sources.storage import job_path, shared_root
 from shoplens.sources.tables import read_table
 from shoplens.sources.writers import overwrite_table
 
@@ -54,6 +54,7 @@ def transaction_reports(spark: SparkSession, data_dir: str, out_path: str | None
 def shared_table(spark: SparkSession, data_dir: str, level: str = "MEMORY_AND_DISK") -> DataFrame:
     """Deduplicate the transactions once, keep them at `level`, build the category and type
     reports from the kept table and checkpoint them before the table is released."""
+    shared_root(spark)
     with layout.shared_table(_txns(spark, data_dir).distinct(), level) as kept:
         reports = layout_reports(kept)
         done = reports.checkpoint(eager=True)

@@ -16,15 +16,16 @@ _log = logging.getLogger(__name__)
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's shared folder, setting a local one only when none is configured."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The session's shared folder, which is also where `DataFrame.checkpoint` writes. A local
+    folder is taken only when none is configured."""
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="shoplens-")
         _log.warning("spark.checkpoint.dir is not set; using local folder %s (local runs only)", root)
         spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
