@@ -3,7 +3,6 @@ long iterative jobs with lineage cuts."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -79,35 +78,6 @@ def resize_partitions(df: DataFrame, n: int = 8, compact: bool = False) -> DataF
     return df.coalesce(n) if compact else df.repartition(n)
 
 
-def write_spread(df: DataFrame, path: str, column: str = "region", hot_share: float = 30,
-                 rows_per_file: int = 1_000_000) -> None:
-    """Write Parquet partitioned by `column`, replacing the target, with each value spread over
-    files of at most `rows_per_file` rows and a value over `hot_share` percent of rows split
-    over at least two files, written by as many tasks. A hot value therefore never funnels
-    through one writer task.
-
-    Only the per-value counts of values that need several files reach the driver; there are
-    at most total / rows_per_file + 100 / hot_share of them."""
-    total = df.select(F.count(F.lit(1))).scalar()
-    counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
-    share = F.col("_n").cast("double") / total.cast("double") * F.lit(100.0)
-    big = counts.where((F.col("_n") > rows_per_file) | (share > hot_share)).collect()
-    files = {r[column]: max(2, math.ceil(r["_n"] / rows_per_file)) for r in big}
-    k = F.lit(1)
-    for value, n in files.items():
-        k = F.when(F.col(column).eqNullSafe(F.lit(value)), F.lit(n)).otherwise(k)
-    spread = df.withColumn("_file", F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), k))
-    n_parts = max(1, sum(files.values()) + 1)
-    (
-        spread.repartition(n_parts, column, "_file")
-        .drop("_file")
-        .write.mode("overwrite")
-        .option("maxRecordsPerFile", rows_per_file)
-        .partitionBy(column)
-        .parquet(path)
-    )
-
-
 @contextmanager
 def shared_table(df: DataFrame, level: str | None = "MEMORY_AND_DISK") -> Iterator[DataFrame]:
     """Persist `df` at the named level for the reports built inside the block, and release it

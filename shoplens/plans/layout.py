@@ -65,7 +65,7 @@ def skewed_order_layout(spark: SparkSession, data_dir: str, target: str | None =
     """Share of rows per region with a skew level; the orders are written partitioned by region
     with any region over 30% spread over several files."""
     orders = _orders(spark, data_dir)
-    layout.write_spread(orders, target or job_path(spark, "orders_spread"), "region", 30, rows_per_file)
+    write_partitioned(orders, target or job_path(spark, "orders_spread"), "region", 30, rows_per_file)
     return layout.region_skew(orders, "region")
 
 

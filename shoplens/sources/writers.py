@@ -2,18 +2,36 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_partitioned(df: DataFrame, path: str, partition_col: str = "region") -> None:
+def write_partitioned(df: DataFrame, path: str, partition_col: str = "region", hot_share: float = 30,
+                      rows_per_file: int = 1_000_000) -> None:
     """Parquet with one directory `<col>=<value>` per key value, replacing the whole target.
 
-    Rows are first hash-partitioned on the key, so each task writes the files of a few key
-    values instead of every task writing a small file for every value."""
+    Rows are shuffled on (value, file number) so each task writes few directories, but no value
+    is funnelled through one task: a value is spread over files of at most `rows_per_file` rows,
+    and a value holding more than `hot_share` percent of all rows over at least two files,
+    written by as many tasks. Only the counts of values that need several files reach the
+    driver; there are at most total / rows_per_file + 100 / hot_share of them."""
+    total = df.select(F.count(F.lit(1))).scalar()
+    counts = df.groupBy(partition_col).agg(F.count(F.lit(1)).alias("_n"))
+    share = F.col("_n").cast("double") / total.cast("double") * F.lit(100.0)
+    big = counts.where((F.col("_n") > rows_per_file) | (share > hot_share)).collect()
+    files = {r[partition_col]: max(2, math.ceil(r["_n"] / rows_per_file)) for r in big}
+    k = F.lit(1)
+    for value, n in files.items():
+        k = F.when(F.col(partition_col).eqNullSafe(F.lit(value)), F.lit(n)).otherwise(k)
+    spread = df.withColumn("_file", F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), k))
+    n_parts = max(df.sparkSession.sparkContext.defaultParallelism, sum(files.values()) + 1)
     (
-        df.repartition(partition_col)
+        spread.repartition(n_parts, partition_col, "_file")
+        .drop("_file")
         .write.mode("overwrite")
+        .option("maxRecordsPerFile", rows_per_file)
         .partitionBy(partition_col)
         .parquet(path)
     )

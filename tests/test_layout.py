@@ -50,7 +50,7 @@ def test_resize_partitions(spark, sf001):
 def test_spread_write_splits_hot_region(spark, sf001):
     path = tempfile.mkdtemp(prefix="spread-")
     df = _orders(spark, sf001)
-    layout.write_spread(df, path, "region", 30, rows_per_file=1_000_000)
+    write_partitioned(df, path, "region", 30, rows_per_file=1_000_000)
     hot = [f for f in os.listdir(os.path.join(path, "region=Brennmoor")) if f.endswith(".parquet")]
     cold = [f for f in os.listdir(os.path.join(path, "region=Ironvale")) if f.endswith(".parquet")]
     assert len(hot) >= 2 and len(cold) == 1
