@@ -35,8 +35,9 @@ def copartitioned_join(left: DataFrame, right: DataFrame, key: str = "order_id",
     """Inner join after hashing both sides on `key` into the same `n` partitions. The sort-merge
     join reads the two layouts as they are, adding no exchange of its own; reuse the
     partitioned sides for further joins or aggregations on the same key."""
-    lp = left.repartition(n, key)
-    rp = right.repartition(n, key)
+    # A NULL key matches nothing; dropping it first keeps those rows out of one partition.
+    lp = left.where(F.col(key).isNotNull()).repartition(n, key)
+    rp = right.where(F.col(key).isNotNull()).repartition(n, key)
     return lp.join(rp.hint("merge"), key, "inner")
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.dates import month_text, parse_iso_date
 from shoplens.functions.labels import spend_segment
 from shoplens.functions.money import as_money, exact_mean, exact_sum
+from shoplens.operators.series import ranks_within
 
 
 def category_revenue(orders: DataFrame, category: str = "category", amount: str = "amount") -> DataFrame:
@@ -304,19 +305,16 @@ def delivery_sla_by_region(orders_with_days: DataFrame) -> DataFrame:
 
 def product_sales_ranking(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Exact revenue per product joined to its (product_id, category) pairs, ranked within the
-    category (ties share a rank). The rank window runs over one row per product."""
+    category (ties share a rank). Ranks run over one row per product, sliced by revenue when a
+    category holds too many products for one task (see `series.ranks_within`)."""
     revenue = (
         orders.groupBy("product_id")
         .agg(exact_sum("amount").alias("revenue"))
         .where(F.col("revenue").isNotNull())
     )
     pairs = products.select("product_id", "category").distinct()
-    w = Window.partitionBy("category").orderBy(F.col("revenue").desc())
-    return (
-        revenue.join(pairs, "product_id", "inner")
-        .withColumn("category_rank", F.rank().over(w).cast("int"))
-        .select("product_id", "category", "revenue", "category_rank")
-    )
+    ranked = ranks_within(revenue.join(pairs, "product_id", "inner"), "category", "revenue", ("rank",))
+    return ranked.select("product_id", "category", "revenue", F.col("rank").alias("category_rank"))
 
 
 def approx_unique_customers(orders: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -135,3 +135,17 @@ def test_sliced_ranks_equal_window_ranks(spark, sf001, slices):
     plain = series.ranks_by_close(df, kinds)
     sliced = series.ranks_by_close(df, kinds, slices=slices, max_rows=0)
     assert sorted(map(tuple, sliced.select(*plain.columns).collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
+
+
+def test_sliced_product_ranks_equal_window_ranks(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from shoplens.sources.tables import read_table
+
+    orders = read_table(spark, sf001, "shop_orders")
+    revenue = orders.groupBy("product_id").agg(F.sum("quantity").cast("double").alias("revenue"))
+    pairs = read_table(spark, sf001, "product_catalog").select("product_id", "category").distinct()
+    df = revenue.join(pairs, "product_id")
+    plain = series.ranks_within(df, "category", "revenue", ("rank", "dense_rank"))
+    sliced = series.ranks_within(df, "category", "revenue", ("rank", "dense_rank"), slices=3, max_rows=0)
+    assert sorted(map(tuple, sliced.select(*plain.columns).collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
