@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.functions.logfields import parse_lines
 from shoplens.operators import logs
+from shoplens.sources.files import read_log_files
 from shoplens.sources.storage import job_path
 from shoplens.sources.tables import read_table, spread_for_cpu
 from shoplens.sources.writers import overwrite_table
@@ -28,6 +29,11 @@ def ingest_access_log(lines: DataFrame, out_path: str) -> DataFrame:
     return written.select("source", "line_no", "line", "ip", "log_date", "hour", "status", "bytes")
 
 
+def ingest_log_files(spark: SparkSession, logs_path: str, out_path: str) -> DataFrame:
+    """The request table from raw log files under `logs_path` (see `read_log_files`)."""
+    return ingest_access_log(read_log_files(spark, logs_path, base=logs_path), out_path)
+
+
 def access_log_ingest(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     return ingest_access_log(_lines(spark, data_dir), out_path or job_path(spark, "access_log"))
 

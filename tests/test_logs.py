@@ -122,3 +122,23 @@ def test_sessions_match_brute_force(spark):
     got = sorted((r.ip, r.session_start, r.session_end, r.requests) for r in logs.client_sessions(df).collect())
     assert got == _brute_sessions(truth, 1800)
     assert all(r.duration_seconds >= 0 for r in logs.client_sessions(df).collect())
+
+
+def test_read_log_files_numbers_lines_per_file(spark, tmp_path):
+    from shoplens.sources.files import read_log_files
+
+    # Made-up log files for the test: one ends in a line break, one does not, one is empty.
+    (tmp_path / "edge01").mkdir()
+    (tmp_path / "edge01" / "access.log").write_text('1.1.1.1 - - [01/Oct/2023:01:00:00 +0900] "GET / HTTP/1.1" 200 5\r\n\n  \nlast\n')
+    (tmp_path / "edge02.log").write_text("only line")
+    (tmp_path / "empty.log").write_text("")
+    got = sorted(tuple(r) for r in read_log_files(spark, str(tmp_path), base=str(tmp_path)).collect())
+    assert got == [
+        ("edge01/access.log", 1, '1.1.1.1 - - [01/Oct/2023:01:00:00 +0900] "GET / HTTP/1.1" 200 5'),
+        ("edge01/access.log", 2, ""),
+        ("edge01/access.log", 3, "  "),
+        ("edge01/access.log", 4, "last"),
+        ("edge02.log", 1, "only line"),
+    ]
+    parsed = logs.ingest_lines(read_log_files(spark, str(tmp_path), base=str(tmp_path)))
+    assert parsed.where("status = 200 and bytes = 5 and hour = 1").count() == 1
