@@ -37,10 +37,6 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str = "region", h
     )
 
 
-def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
 def filtered_scan(spark: SparkSession, path: str, column: str = "region", value: str = "Calderwick",
                   columns: list[str] | None = None) -> DataFrame:
     """Rows of a partitioned Parquet data set where `column` equals `value`.
