@@ -361,3 +361,38 @@ def cohort_retention(clean_orders: DataFrame) -> DataFrame:
             (F.col("active_customers").cast("double") / F.col("cohort_size").cast("double")).alias("retention"),
         )
     )
+
+
+
+def customer_return_profile(orders: DataFrame, returns: DataFrame) -> DataFrame:
+    """Per customer with order rows: distinct non-NULL order ids (`orders`), how many of them
+    appear in the returns (`refunded_orders`), the exact total of non-NULL refund amounts on
+    those orders (`refund_total`, 0 when none), the exact spend over all the customer's order
+    rows (`spent`, NULL when every amount is NULL) and `refund_share` = refund_total / spent
+    (NULL when spent is NULL or 0).
+
+    Refunds are summed per order id before the join and orders are reduced to distinct
+    (customer, order id) pairs, so the join holds one row per order on each side, and every
+    aggregate by customer is combined inside the map tasks before its shuffle."""
+    zero = F.lit(0).cast("decimal(38,2)")
+    spend = orders.groupBy("customer_id").agg(F.sum(as_money("amount")).alias("_spent"))
+    ids = orders.where(F.col("order_id").isNotNull()).select("customer_id", "order_id").distinct()
+    refunds = returns.groupBy("order_id").agg(F.sum(as_money("refund_amount")).alias("_refund"))
+    per_customer = (
+        ids.join(refunds.withColumn("_hit", F.lit(1)), "order_id", "left")
+        .groupBy("customer_id")
+        .agg(
+            F.count(F.lit(1)).alias("_orders"),
+            F.count("_hit").alias("_refunded"),
+            F.sum("_refund").alias("_refund_total"),
+        )
+    )
+    total = F.coalesce(F.col("_refund_total"), zero)
+    return spend.join(per_customer, "customer_id", "left").select(
+        "customer_id",
+        F.coalesce(F.col("_orders"), F.lit(0)).cast("bigint").alias("orders"),
+        F.coalesce(F.col("_refunded"), F.lit(0)).cast("bigint").alias("refunded_orders"),
+        total.cast("double").alias("refund_total"),
+        F.col("_spent").cast("double").alias("spent"),
+        F.when(F.col("_spent") != 0, total.cast("double") / F.col("_spent").cast("double")).alias("refund_share"),
+    )

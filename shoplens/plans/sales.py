@@ -122,6 +122,10 @@ def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.cohort_retention(clean)
 
 
+def customer_return_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.customer_return_profile(_orders(spark, data_dir), read_table(spark, data_dir, "order_returns"))
+
+
 def delivery_sla_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.delivery_sla_by_region(columns.add_delivery_days(_orders(spark, data_dir)))
 
@@ -380,3 +384,15 @@ SELECT strftime(g.cohort, '%Y-%m') AS cohort_month, g.months_since_first, g.acti
        CAST(g.active_customers AS DOUBLE) / CAST(s.cohort_size AS DOUBLE) AS retention
 FROM g JOIN s ON g.cohort = s.cohort
 """
+
+CUSTOMER_RETURN_PROFILE_SQL = """
+WITH s AS (SELECT customer_id, SUM(CAST(amount AS DECIMAL(18,2))) AS spent FROM shop_orders GROUP BY customer_id),
+     ids AS (SELECT DISTINCT customer_id, order_id FROM shop_orders WHERE order_id IS NOT NULL),
+     r AS (SELECT order_id, SUM(CAST(refund_amount AS DECIMAL(18,2))) AS refund FROM order_returns GROUP BY order_id),
+     c AS (SELECT ids.customer_id, COUNT(*) AS n, COUNT(r.order_id) AS refunded, SUM(r.refund) AS refund_total
+           FROM ids LEFT JOIN r ON ids.order_id = r.order_id GROUP BY ids.customer_id)
+SELECT s.customer_id, COALESCE(c.n, 0) AS orders, COALESCE(c.refunded, 0) AS refunded_orders,
+       CAST(COALESCE(c.refund_total, 0) AS DOUBLE) AS refund_total, CAST(s.spent AS DOUBLE) AS spent,
+       CASE WHEN s.spent <> 0 THEN CAST(COALESCE(c.refund_total, 0) AS DOUBLE) / CAST(s.spent AS DOUBLE) END AS refund_share
+FROM s LEFT JOIN c ON s.customer_id = c.customer_id
+"""
