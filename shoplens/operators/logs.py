@@ -32,6 +32,16 @@ def ingest_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def parsed_requests(lines: DataFrame, fields: tuple[str, ...] = ("ip", "log_date", "hour", "status", "bytes")) -> DataFrame:
+    """One row per distinct (source, line_no) with the parsed `fields` but without the raw line.
+
+    Re-shipped repeats are identical lines, so parsing before dropping them gives the same rows;
+    parsing first runs in the scan tasks and lets the deduplication shuffle carry a few small
+    fields instead of lines that can be kilobytes long."""
+    parsed = parse_lines(lines, fields=fields).select("source", "line_no", *fields)
+    return parsed.dropDuplicates(["source", "line_no"])
+
+
 def log_overview(lines: DataFrame) -> DataFrame:
     """Number of lines (all of them) and the exact number of distinct non-NULL client IPs."""
     return lines.agg(
@@ -140,16 +150,21 @@ def client_sessions(lines: DataFrame, gap_seconds: int = 1800, bucket_seconds: i
     """Sessions of each client IP: a client's lines in the order of their written time, with a
     new session whenever more than `gap_seconds` pass between two consecutive lines. One row
     per session: ip, session_start and session_end (written local time), requests and
-    duration_seconds. Lines without an IP or a valid time are left out.
+    duration_seconds. Lines without an IP or a valid time are left out. When the lines carry
+    source and line_no, re-shipped repeats are counted once.
 
     A crawler can write a large share of all lines, so sessions are not found with a window
     over a whole IP. Lines are cut into (ip, time bucket) slices and sessions are found within
     each slice; a window over one summary row per slice (which the calendar bounds) then decides
     whether a slice continues the previous slice's last session and numbers the sessions."""
-    t = log_seconds("line")
+    keys = [c for c in ("source", "line_no") if c in lines.columns]
+    rows = lines.select(*keys, client_ip("line").alias("ip"), log_seconds("line").alias("_t"))
+    if keys:
+        # Re-shipped repeats are identical lines: drop them after the narrow parse, so the
+        # shuffle carries (source, line_no, ip, time) rather than whole lines.
+        rows = rows.dropDuplicates(keys).drop(*keys)
     rows = (
-        lines.select(client_ip("line").alias("ip"), t.alias("_t"))
-        .where(F.col("ip").isNotNull() & F.col("_t").isNotNull())
+        rows.where(F.col("ip").isNotNull() & F.col("_t").isNotNull())
         .withColumn("_b", F.floor(F.col("_t") / bucket_seconds))
     )
     in_slice = Window.partitionBy("ip", "_b").orderBy("_t")
