@@ -68,12 +68,12 @@ def approx_distinct_clients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Client sessions (30-minute gaps) over the deduplicated request lines."""
-    return logs.client_sessions(_lines(spark, data_dir))
+    return logs.client_sessions(spread_for_cpu(_lines(spark, data_dir)))
 
 
 def daily_traffic_report(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Per day and hour traffic from the deduplicated request table, written as a table."""
-    report = logs.daily_traffic_report(logs.parsed_requests(_lines(spark, data_dir)))
+    report = logs.daily_traffic_report(logs.parsed_requests(spread_for_cpu(_lines(spark, data_dir))))
     return overwrite_table(report, out_path or job_path(spark, "daily_traffic_report"))
 
 
