@@ -22,9 +22,10 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str = "region", h
     share = F.col("_n").cast("double") / total.cast("double") * F.lit(100.0)
     big = counts.where((F.col("_n") > rows_per_file) | (share > hot_share)).collect()
     files = {r[partition_col]: max(2, math.ceil(r["_n"] / rows_per_file)) for r in big}
-    k = F.lit(1)
-    for value, n in files.items():
-        k = F.when(F.col(partition_col).eqNullSafe(F.lit(value)), F.lit(n)).otherwise(k)
+    # Files per value: a map lookup for the large values, 1 for every other value.
+    pairs = [x for value, n in files.items() if value is not None for x in (F.lit(value), F.lit(n))]
+    k = F.element_at(F.create_map(*pairs), F.col(partition_col)) if pairs else F.lit(None)
+    k = F.when(F.col(partition_col).isNull(), F.lit(files.get(None, 1))).otherwise(F.coalesce(k, F.lit(1)))
     spread = df.withColumn("_file", F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), k))
     n_parts = max(df.sparkSession.sparkContext.defaultParallelism, sum(files.values()) + 1)
     (
