@@ -105,3 +105,15 @@ def test_flatten_and_union_errors(spark):
     assert columns.aligned_union(bad, right.select("amount")).first().amount is None
     with pytest.raises(AnalysisException):
         columns.aligned_union(left, bad)
+
+
+def test_partitioned_write_spreads_large_and_null_values(spark):
+    # Made-up rows for the test: one value with most rows, a NULL value, a small value.
+    rows = [(i, "hot" if i % 10 < 7 else ("cold" if i % 10 < 9 else None)) for i in range(200)]
+    df = spark.createDataFrame(rows, "id int, region string")
+    path = tempfile.mkdtemp(prefix="spread-null-")
+    write_partitioned(df, path, "region", hot_share=30, rows_per_file=30)
+    hot = [f for f in os.listdir(os.path.join(path, "region=hot")) if f.endswith(".parquet")]
+    assert len(hot) >= 5
+    back = spark.read.parquet(path).select("id", "region")
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
