@@ -21,14 +21,17 @@ def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def key_skew(spark: SparkSession, data_dir: str, column: str = "category") -> DataFrame:
+    """Rows and share of rows per value of `column`, to find skewed keys."""
     return layout.key_skew(_orders(spark, data_dir), column)
 
 
 def salt_key(spark: SparkSession, data_dir: str, column: str = "category", num_salts: int = 4) -> DataFrame:
+    """Every order row with a salted key spreading `column` over `num_salts` salts."""
     return layout.salt_key(_orders(spark, data_dir), column, num_salts)
 
 
 def resize_partitions(spark: SparkSession, data_dir: str, n: int = 8, compact: bool = False) -> DataFrame:
+    """The orders in exactly `n` partitions, or at most `n` when compacting."""
     return layout.resize_partitions(_orders(spark, data_dir), n, compact)
 
 

@@ -35,34 +35,42 @@ def ingest_log_files(spark: SparkSession, logs_path: str, out_path: str) -> Data
 
 
 def access_log_ingest(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """The request table from the log lines, written partitioned by day."""
     return ingest_access_log(_lines(spark, data_dir), out_path or job_path(spark, "access_log"))
 
 
 def log_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of log lines and of distinct client IPs."""
     return logs.log_overview(_lines(spark, data_dir))
 
 
 def lines_with_status(spark: SparkSession, data_dir: str, code: int = 404) -> DataFrame:
+    """Raw log lines whose parsed status equals `code`."""
     return logs.lines_with_status(_lines_to_parse(spark, data_dir), code)
 
 
 def top_clients(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The `n` client IPs with the most requests."""
     return logs.top_clients(_lines(spark, data_dir), n)
 
 
 def hourly_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests per hour of day as written in the log."""
     return logs.hourly_requests(parse_lines(_lines_to_parse(spark, data_dir), fields=("hour",)))
 
 
 def status_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes sent per HTTP status."""
     return logs.status_bytes(parse_lines(_lines_to_parse(spark, data_dir), fields=("status", "bytes")))
 
 
 def error_rate_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour, requests, server and client errors and the server-error share."""
     return logs.error_rate_by_hour(parse_lines(_lines_to_parse(spark, data_dir), fields=("hour", "status")))
 
 
 def approx_distinct_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct client IPs per day (HyperLogLog++)."""
     return logs.approx_distinct_clients(_lines_to_parse(spark, data_dir))
 
 

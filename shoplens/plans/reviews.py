@@ -19,26 +19,32 @@ def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each review's text in lower case with white space collapsed and trimmed."""
     return reviews.normalized_reviews(_reviews(spark, data_dir))
 
 
 def parse_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each review's address and its five-digit postal code, UNKNOWN when absent."""
     return reviews.parse_addresses(_reviews(spark, data_dir))
 
 
 def zip_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each review's address and its first five ASCII digits, '' when absent."""
     return reviews.zip_codes(_reviews(spark, data_dir))
 
 
 def score_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each review's sentiment label from its score."""
     return reviews.score_sentiment(_reviews(spark, data_dir))
 
 
 def group_zscore(spark: SparkSession, data_dir: str, column: str = "amount") -> DataFrame:
+    """Each review's amount z-score within its category (sample standard deviation)."""
     return reviews.group_zscore(_reviews(spark, data_dir), column)
 
 
 def review_score_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product: reviews, mean score and reviews per sentiment label."""
     return reviews.review_score_by_product(_reviews(spark, data_dir))
 
 

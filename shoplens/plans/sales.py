@@ -25,54 +25,67 @@ def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order row with total = amount x quantity."""
     return columns.add_line_total(_orders(spark, data_dir))
 
 
 def filter_sort(spark: SparkSession, data_dir: str, min_amount: float = 100, sort_col: str = "amount") -> DataFrame:
+    """Order rows with amount at or above `min_amount`, ascending by `sort_col` (NULLs first)."""
     return columns.filter_sort(_orders(spark, data_dir), min_amount, sort_col)
 
 
 def order_tiers(spark: SparkSession, data_dir: str, high: float = 500, low: float = 100) -> DataFrame:
+    """Every order row with its tier: Premium at or above `high`, Standard at or above `low`, else Basic."""
     return columns.add_order_tier(_orders(spark, data_dir), high, low)
 
 
 def delivery_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order row with the days from order date to delivery date, negative values kept."""
     return columns.add_delivery_days(_orders(spark, data_dir))
 
 
 def category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact revenue per order category, NULL category included."""
     return sales.category_revenue(_orders(spark, data_dir))
 
 
 def customer_order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order rows per customer, repeats included."""
     return sales.customer_order_counts(_orders(spark, data_dir))
 
 
 def top_per_category(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
+    """The `n` largest order records of each category with their products."""
     return sales.top_per_category(_orders(spark, data_dir), n)
 
 
 def net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales minus refunds per order category; refund-only categories are dropped."""
     return sales.net_revenue(_orders(spark, data_dir), read_table(spark, data_dir, "order_returns"))
 
 
 def category_refund_full(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales and refunds per category side by side, categories of either side kept."""
     return sales.category_refund_full(_orders(spark, data_dir), read_table(spark, data_dir, "order_returns"))
 
 
 def category_diversity(spark: SparkSession, data_dir: str, total_categories: int = 8) -> DataFrame:
+    """Per customer, distinct categories bought over `total_categories`."""
     return sales.category_diversity(_orders(spark, data_dir), total_categories)
 
 
 def customer_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and order count per known customer with orders, revenue descending."""
     return sales.customer_revenue(_orders(spark, data_dir), read_table(spark, data_dir, "shop_customers"))
 
 
 def inactive_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers (id and name) who never placed an order."""
     return sales.inactive_customers(read_table(spark, data_dir, "shop_customers"), _orders(spark, data_dir))
 
 
 def category_city_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue by the product's category and the customer's city, long form."""
     return sales.category_city_revenue(
         _orders(spark, data_dir),
         read_table(spark, data_dir, "product_catalog"),
@@ -81,82 +94,101 @@ def category_city_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category: revenue, mean amount, order count and distinct customers."""
     return sales.category_metrics(_orders(spark, data_dir))
 
 
 def order_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days between each order and the same customer's previous order."""
     return sales.order_gaps(_orders(spark, data_dir))
 
 
 def top_orders(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
+    """The `n` whole order rows with the largest amounts."""
     return sales.top_orders(_orders(spark, data_dir), n)
 
 
 def categories_over(spark: SparkSession, data_dir: str, threshold: float = 100000) -> DataFrame:
+    """Categories whose revenue is at or above `threshold`, descending."""
     return sales.categories_over(_orders(spark, data_dir), threshold)
 
 
 def above_average_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers whose mean order amount is above the mean of all orders."""
     return sales.above_average_customers(_orders(spark, data_dir), read_table(spark, data_dir, "shop_customers"))
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ordering customer's total spend and segment: VIP, Regular or Occasional."""
     return sales.customer_segments(_orders(spark, data_dir), read_table(spark, data_dir, "shop_customers"))
 
 
 def monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue and percent change from the previous month with data."""
     return sales.monthly_growth(_orders(spark, data_dir))
 
 
 def return_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each category's orders refunded at least once."""
     return sales.return_rate_by_category(_orders(spark, data_dir), read_table(spark, data_dir, "order_returns"))
 
 
 def customer_lifetime_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer over clean orders: first and last order, orders, spend and mean gap."""
     clean, _ = split_orders(_orders(spark, data_dir))
     return sales.customer_lifetime_summary(clean)
 
 
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly cohorts of first orders and how many of each cohort order in later months."""
     clean, _ = split_orders(_orders(spark, data_dir))
     return sales.cohort_retention(clean)
 
 
 def customer_return_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer: orders, refunded orders, refund total, spend and refund share."""
     return sales.customer_return_profile(_orders(spark, data_dir), read_table(spark, data_dir, "order_returns"))
 
 
 def delivery_sla_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery region: delivered rows, measured, mean and longest delivery, impossible dates."""
     return sales.delivery_sla_by_region(columns.add_delivery_days(_orders(spark, data_dir)))
 
 
 def product_sales_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per product and its rank within its catalog category."""
     return sales.product_sales_ranking(_orders(spark, data_dir), read_table(spark, data_dir, "product_catalog"))
 
 
 def approx_unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct customers per order category (HyperLogLog++)."""
     return sales.approx_unique_customers(_orders(spark, data_dir))
 
 
 def order_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of order amount per category."""
     return sales.order_amount_quantiles(_orders(spark, data_dir))
 
 
 def lookup_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders joined to the broadcast category lookup."""
     return joins.lookup_join(_orders(spark, data_dir), read_table(spark, data_dir, "category_info"))
 
 
 def salted_join(spark: SparkSession, data_dir: str, salts: int = 4) -> DataFrame:
+    """Orders joined to the category lookup with every key spread over `salts` salts."""
     return joins.salted_join(_orders(spark, data_dir), read_table(spark, data_dir, "category_info"), salts=salts)
 
 
 def copartitioned_join(spark: SparkSession, data_dir: str, n: int = 16) -> DataFrame:
+    """Orders joined to refunds on order id after hashing both into `n` partitions."""
     o = _orders(spark, data_dir).select("order_id", "customer_id", "category", "amount")
     r = read_table(spark, data_dir, "order_returns").select("order_id", "return_id", "refund_amount")
     return joins.copartitioned_join(o, r, "order_id", n)
 
 
 def star_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders with customer name and city and category description."""
     return joins.star_enrich(
         _orders(spark, data_dir),
         read_table(spark, data_dir, "shop_customers"),

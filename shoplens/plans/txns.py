@@ -26,15 +26,18 @@ def load_transactions(raw: DataFrame, out_path: str) -> DataFrame:
 
 
 def txn_clean_load(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """The transaction load: retries dropped, invalid dates quarantined, clean rows written by month."""
     return load_transactions(_txns(spark, data_dir), out_path or job_path(spark, "transactions"))
 
 
 def account_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's balance after each transaction, in date order."""
     clean, _ = txns.split_txns(_txns(spark, data_dir))
     return txns.running_balance(clean)
 
 
 def account_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account and month: inflow, outflow, net change and transactions."""
     clean, _ = txns.split_txns(_txns(spark, data_dir))
     return txns.account_monthly_summary(clean)
 
@@ -62,6 +65,7 @@ def shared_table(spark: SparkSession, data_dir: str, level: str = "MEMORY_AND_DI
 
 
 def layout_reports(kept: DataFrame) -> DataFrame:
+    """The category and type reports over one kept transaction table."""
     return txns.group_report(kept, "category", "category").unionByName(txns.group_report(kept, "tx_type", "tx_type"))
 
 
