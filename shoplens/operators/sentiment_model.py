@@ -36,7 +36,7 @@ def training_split(df: DataFrame) -> DataFrame:
     return df.where(~F.col("review_id").endswith("0"))
 
 
-def sentiment_pipeline(num_features: int = 1 << 16, reg: float = 0.01, max_iter: int = 30) -> Pipeline:
+def sentiment_estimator(num_features: int = 1 << 16, reg: float = 0.01, max_iter: int = 30) -> Pipeline:
     """Words (Unicode letters and digits) -> hashed term counts -> IDF -> logistic regression."""
     tokens = RegexTokenizer(inputCol="clean_text", outputCol="_words", pattern=r"(?U)[^\w]+", minTokenLength=1)
     tf = HashingTF(inputCol="_words", outputCol="_tf", numFeatures=num_features)
@@ -47,8 +47,8 @@ def sentiment_pipeline(num_features: int = 1 << 16, reg: float = 0.01, max_iter:
 
 
 def train_sentiment(train: DataFrame) -> PipelineModel:
-    """Fit the pipeline on labelled rows (clean_text, label_text)."""
-    return sentiment_pipeline().fit(train)
+    """Fit the estimator on labelled rows (clean_text, label_text)."""
+    return sentiment_estimator().fit(train)
 
 
 def predict_sentiment(model: PipelineModel, df: DataFrame) -> DataFrame:
