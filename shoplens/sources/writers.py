@@ -28,11 +28,15 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str = "region", h
     k = F.when(F.col(partition_col).isNull(), F.lit(files.get(None, 1))).otherwise(F.coalesce(k, F.lit(1)))
     spread = df.withColumn("_file", F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), k))
     n_parts = max(df.sparkSession.sparkContext.defaultParallelism, sum(files.values()) + 1)
+    # Should two slices of a hot value land in one task, the record cap still splits its rows
+    # into files of similar size.
+    hot = [r["_n"] for r in big if r["_n"] <= rows_per_file]
+    cap = min([rows_per_file] + [math.ceil(n / 2) for n in hot])
     (
         spread.repartition(n_parts, partition_col, "_file")
         .drop("_file")
         .write.mode("overwrite")
-        .option("maxRecordsPerFile", rows_per_file)
+        .option("maxRecordsPerFile", cap)
         .partitionBy(partition_col)
         .parquet(path)
     )
