@@ -142,3 +142,23 @@ def test_read_log_files_numbers_lines_per_file(spark, tmp_path):
     ]
     parsed = logs.ingest_lines(read_log_files(spark, str(tmp_path), base=str(tmp_path)))
     assert parsed.where("status = 200 and bytes = 5 and hour = 1").count() == 1
+
+
+def test_ingest_log_files_writes_the_request_table(spark, tmp_path):
+    from shoplens.plans.logs import ingest_log_files
+
+    # Made-up log files for the test, one per server.
+    logs_dir = tmp_path / "logs"
+    (logs_dir / "edge01").mkdir(parents=True)
+    (logs_dir / "edge02").mkdir(parents=True)
+    (logs_dir / "edge01" / "access.log").write_text(
+        '10.0.0.1 - - [01/Oct/2023:09:00:00 +0900] "GET /a HTTP/1.1" 200 10\n'
+        '10.0.0.2 - - [02/Oct/2023:10:00:00 +0900] "GET /b HTTP/1.1" 404 -\n'
+    )
+    (logs_dir / "edge02" / "access.log").write_text("cut short\n")
+    out = ingest_log_files(spark, str(logs_dir), str(tmp_path / "requests"))
+    rows = sorted((r.source, r.line_no, r.status, r.bytes, r.hour) for r in out.collect())
+    assert rows == [("edge01/access.log", 1, 200, 10, 9), ("edge01/access.log", 2, 404, 0, 10),
+                    ("edge02/access.log", 1, None, None, None)]
+    assert sorted(p.name for p in (tmp_path / "requests").iterdir() if p.name.startswith("log_date=")) == [
+        "log_date=2023-10-01", "log_date=2023-10-02", "log_date=__HIVE_DEFAULT_PARTITION__"]
