@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm.components import connected_components
+from shoplens.llm.membership import likely_members
 from shoplens.llm.storage import saved
 from shoplens.llm.texts import mixed, shingle_hashes
 from shoplens.sources.tables import read_table
@@ -33,8 +34,8 @@ from shoplens.sources.tables import read_table
 #: Counters of the corpus-wide table of shingle counts.
 COUNTERS = 1 << 18
 _COUNTER_BLOCK = 1 << 12
-#: Bits of a set's bitmap.
-BITMAP_BITS = 1024
+#: Fewest bits of a set's bitmap; larger sets have a power of two that is no less than their size.
+BITMAP_BITS = 512
 #: Documents of one block of a crowded shingle.
 BLOCK_ROWS = 4000
 #: Rows of tiles that are compared in one call, on average.
@@ -80,7 +81,7 @@ def shingle_counts(docs: DataFrame, words: int) -> np.ndarray:
 
 def shingle_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Per row of `docs` (`id`, `text`): set size `n`, two hashes that name the set, its prefix in
-    rare-first order, and a bitmap in which a shingle flips one bit."""
+    rare-first order, and a bitmap in which each shingle flips one bit."""
     counts = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs, words))
 
     def describe(runs: np.ndarray) -> tuple:
@@ -88,8 +89,9 @@ def shingle_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
         n = len(shingles)
         rare_first = np.argsort(counts.value[shingles & np.uint64(COUNTERS - 1)], kind="stable")
         prefix = shingles[rare_first[: n - least_overlap(n, percent) + 1 if n else 0]]
-        bit = (shingles >> np.uint64(40)) % np.uint64(BITMAP_BITS)
-        flips = np.bincount(bit.astype(np.int64), minlength=BITMAP_BITS) & 1
+        width = max(BITMAP_BITS, 1 << int(n).bit_length())
+        bit = (shingles >> np.uint64(32)) & np.uint64(width - 1)
+        flips = np.bincount(bit.astype(np.int64), minlength=width) & 1
         names = mixed(shingles).sum(dtype=np.uint64), mixed(~shingles).sum(dtype=np.uint64)
         return n, *(x.astype(np.int64) for x in names), prefix.view(np.int64), np.packbits(flips).tobytes()
 
@@ -106,8 +108,17 @@ def shingle_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return docs.select("id", "text").mapInArrow(sets, _SETS)
 
 
-def _bitmaps(bits: pd.Series) -> np.ndarray:
-    return np.frombuffer(b"".join(bits), np.uint64).reshape(len(bits), -1)
+def folded_bitmaps(bits: list[bytes]) -> np.ndarray:
+    """Bitmaps as rows of equal width: wider ones are folded in halves, which leaves a bitmap of the
+    same set with fewer bits."""
+    width = min(map(len, bits))
+    rows = []
+    for own in bits:
+        row = np.frombuffer(own, np.uint64)
+        while len(row) * 8 > width:
+            row = row[: len(row) // 2] ^ row[len(row) // 2 :]
+        rows.append(row)
+    return np.stack(rows)
 
 
 def possible_links(
@@ -154,14 +165,14 @@ def tile_pairs(members: DataFrame, percent: int, across: bool = False) -> DataFr
     def pairs(rows: pd.DataFrame) -> pd.DataFrame:
         order = np.argsort(rows["tile"].to_numpy(), kind="stable")
         tile, ids, sizes, shingles = (rows[c].to_numpy()[order] for c in ("tile", "id", "n", "shingle"))
-        bitmaps = _bitmaps(rows["bits"])[order]
+        bits = rows["bits"].to_numpy()[order]
         groups = rows["grp"].to_numpy()[order] if across else None
         cuts = np.flatnonzero(np.diff(tile)) + 1
         found = [(np.zeros(0, np.int64),) * 2]
         for begin, end in zip([0, *cuts], [*cuts, len(tile)], strict=True):
             if end - begin > 1:
                 own = None if groups is None else groups[begin:end]
-                links = possible_links(sizes[begin:end], bitmaps[begin:end], percent, own)
+                links = possible_links(sizes[begin:end], folded_bitmaps(bits[begin:end]), percent, own)
                 found.append(tuple(begin + x for x in links))
         first, second = (np.concatenate(x) for x in zip(*found, strict=True))
         return pd.DataFrame({"shingle": shingles[first], "a": ids[first], "b": ids[second]})
@@ -176,8 +187,8 @@ def linked_pairs(pairs: DataFrame, sets: DataFrame, docs: DataFrame, words: int,
 
     def open_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            bits = [_bitmaps(batch[f"bits_{x}"]) for x in "ab"]
-            differing = np.bitwise_count(bits[0] ^ bits[1]).sum(1, dtype=np.int64)
+            both = map(folded_bitmaps, zip(batch["bits_a"], batch["bits_b"], strict=True))
+            differing = np.array([np.bitwise_count(a ^ b).sum() for a, b in both], np.int64)
             yield batch.loc[could_link(batch["n_a"], batch["n_b"], differing, percent), ["a", "b"]]
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -204,7 +215,7 @@ def linked_pairs(pairs: DataFrame, sets: DataFrame, docs: DataFrame, words: int,
         .mapInPandas(open_pairs, "a long, b long").distinct()
     )
     wanted = close.select(F.col("a").alias("id")).union(close.select("b")).distinct()
-    arrays = saved(docs.join(wanted, "id", "left_semi").mapInArrow(runs, "id long, shingles array<long>"))
+    arrays = saved(likely_members(docs, "id", wanted).join(wanted, "id", "left_semi").mapInArrow(runs, "id long, shingles array<long>"))
     both = close.join(arrays.select(F.col("id").alias("a"), F.col("shingles").alias("left")), "a").join(
         arrays.select(F.col("id").alias("b"), F.col("shingles").alias("right")), "b"
     )
@@ -233,12 +244,13 @@ def similar_documents(
     shared = (
         holders.groupBy("shingle")
         .agg(F.count(F.lit(1)).alias("holders"), F.min("id").alias("a"), F.max("id").alias("b"),
-             F.sum(F.xxhash64("id").cast("decimal(20,0)")).alias("names"))
+             F.bit_xor(F.xxhash64("id")).alias("names"))
         .where("holders > 1")
     )
     # Shingles held by the same documents say the same; one of them is enough.
     shared = saved(shared.groupBy("holders", "a", "b", "names").agg(F.min("shingle").alias("shingle")))
     crowded = shared.where("holders > 2").select("shingle", "holders")
+    holders = likely_members(holders, "shingle", crowded.select("shingle"))
     members = saved(holders.join(crowded, "shingle").join(classes.select("id", "n", "bits"), "id"))
     forest = saved(tile_pairs(members, percent))
     named = forest.select("a", "b").union(shared.where("holders = 2").select("a", "b"))
