@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.llm import exact_dedup, language_id, shingle_join
+from shoplens.llm import exact_dedup, language_id, length_buckets, pii, shingle_join
 from shoplens.llm.storage import saved
 from shoplens.sources.tables import read_table
 
@@ -16,6 +16,8 @@ STAGES = [
     ("identify language", language_id.keep_identified),
     ("drop exact copies", exact_dedup.keep_distinct),
     ("drop near copies", shingle_join.keep_one_of_similar),
+    ("redact personal data", pii.redact_documents),
+    ("pack by length", length_buckets.pack_documents),
 ]
 
 
