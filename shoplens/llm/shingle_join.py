@@ -147,10 +147,12 @@ def possible_links(
 def tile_pairs(members: DataFrame, percent: int, across: bool = False) -> DataFrame:
     """Possible links (`shingle`, `a`, `b`) among documents that share a prefix shingle.
 
-    `members` has `id`, `n`, `bits`, `shingle`, how many `holders` the shingle has and, for pairs
-    `across` groups only, the group `grp`. A row is in the tile of its own size band and in that of
+    `members` has `id`, `n`, `bits`, `shingle`, how many `holders` the shingle has, the `first` of
+    them and, for pairs `across` groups only, the group `grp`. A row is in the tile of its own size band and in that of
     the band below; a shingle with more than BLOCK_ROWS holders is split into blocks, with a tile
-    for every two blocks. Tiles are compared one by one, some thousand rows of them in a call."""
+    for every two blocks. Tiles are compared one by one, some thousand rows of them in a call. Those
+    whose shingles have the same first holder, as in a group of copies, share a call, which names a
+    pair across groups only once."""
     blocks = F.ceil(F.col("holders") / BLOCK_ROWS).cast("int")
     band = F.floor(F.log("n") / F.log(F.lit(100 / percent))).cast("int")
     calls = members.agg(F.ceil(F.sum(blocks) * 2 / CALL_ROWS)).first()[0] or 1
@@ -159,7 +161,7 @@ def tile_pairs(members: DataFrame, percent: int, across: bool = False) -> DataFr
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .withColumn("band", F.explode(F.array(band, band - 1)))
         .withColumn("tile", F.xxhash64("shingle", "band", F.least("block", "other"), F.greatest("block", "other")))
-        .withColumn("call", F.pmod("tile", F.lit(calls)))
+        .withColumn("call", F.pmod(F.xxhash64("first", F.least("block", "other"), F.greatest("block", "other")), F.lit(calls)))
     )
 
     def pairs(rows: pd.DataFrame) -> pd.DataFrame:
@@ -175,6 +177,10 @@ def tile_pairs(members: DataFrame, percent: int, across: bool = False) -> DataFr
                 links = possible_links(sizes[begin:end], folded_bitmaps(bits[begin:end]), percent, own)
                 found.append(tuple(begin + x for x in links))
         first, second = (np.concatenate(x) for x in zip(*found, strict=True))
+        if across:
+            named = np.sort(np.stack([ids[first], ids[second]]), axis=0)
+            once = np.unique(named, axis=1, return_index=True)[1]
+            first, second = first[once], second[once]
         return pd.DataFrame({"shingle": shingles[first], "a": ids[first], "b": ids[second]})
 
     return tiles.groupBy("call").applyInPandas(pairs, "shingle long, a long, b long")
@@ -183,6 +189,8 @@ def tile_pairs(members: DataFrame, percent: int, across: bool = False) -> DataFr
 def linked_pairs(pairs: DataFrame, sets: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (`a`, `b`) whose shingle sets reach the threshold. Sizes and bitmaps rule out most;
     only documents of the remaining pairs are read again and intersected."""
+    pairs = pairs.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    sets = likely_members(sets.select("id", "n", "bits"), "id", pairs.select(F.explode(F.array("a", "b"))))
     sides = [sets.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("bits").alias(f"bits_{x}")) for x in "ab"]
 
     def open_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -210,8 +218,7 @@ def linked_pairs(pairs: DataFrame, sets: DataFrame, docs: DataFrame, words: int,
 
     ratio = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
     close = saved(
-        pairs.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        .join(sides[0], "a").join(sides[1], "b").where(ratio)
+        pairs.join(sides[0], "a").join(sides[1], "b").where(ratio)
         .mapInPandas(open_pairs, "a long, b long").distinct()
     )
     wanted = close.select(F.col("a").alias("id")).union(close.select("b")).distinct()
@@ -249,7 +256,7 @@ def similar_documents(
     )
     # Shingles held by the same documents say the same; one of them is enough.
     shared = saved(shared.groupBy("holders", "a", "b", "names").agg(F.min("shingle").alias("shingle")))
-    crowded = shared.where("holders > 2").select("shingle", "holders")
+    crowded = shared.where("holders > 2").select("shingle", "holders", F.col("a").alias("first"))
     holders = likely_members(holders, "shingle", crowded.select("shingle"))
     members = saved(holders.join(crowded, "shingle").join(classes.select("id", "n", "bits"), "id"))
     forest = saved(tile_pairs(members, percent))
