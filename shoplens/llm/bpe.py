@@ -64,12 +64,14 @@ class WordBpe:
 
     @cached_property
     def endings(self) -> ahocorasick.Automaton:
-        """Finds all tokens that end at each position; the last letter of a word is one symbol
-        with the suffix, so tokens with the suffix are kept apart."""
+        """Finds all tokens that end at each position, longest first, with their number of letters
+        and whether they end a word. The last letter of a word is one symbol with the suffix, so
+        tokens with the suffix are kept apart by a line feed."""
         automaton = ahocorasick.Automaton()
         for token in self.vocabulary:
             plain = token.removesuffix(self.suffix)
-            automaton.add_word(plain + "\n" if plain != token else token, token)
+            ends_word = plain != token
+            automaton.add_word(plain + "\n" * ends_word, (token, len(plain), ends_word))
         automaton.make_automaton()
         return automaton
 
@@ -101,19 +103,27 @@ class WordBpe:
     def word_tokens(self, word: str) -> list[str]:
         """Tokens of one word without white space."""
         letters = "".join(self.letters[b] for b in word.encode())
-        last: list[str | None] = [None] * (len(letters) + 1)
-        for end, token in self.endings.iter(letters + "\n"):
-            whole = token.endswith(self.suffix) and end == len(letters)
-            size = len(token) - len(self.suffix) if whole else len(token)
-            end = len(letters) if whole else end + 1
-            before = last[end - size]
-            # The last position is reached only by tokens with the suffix.
-            if (whole or end < len(letters)) and (end == size or (before and self.can_follow(before, token))):
-                last[end] = token
-        tokens, end = [], len(letters)
+        size = len(letters)
+        last: list[tuple[str, int] | None] = [None] * (size + 1)
+        known = self.compatible.get
+        for end, (token, length, ends_word) in self.endings.iter(letters + "\n"):
+            end += not ends_word
+            # The last position is reached only by tokens with the suffix, and by one of them.
+            if last[end] or (end == size and not ends_word):
+                continue
+            if end > length:
+                before = last[end - length]
+                if not before:
+                    continue
+                fits = known((before[0], token))
+                if not (self.can_follow(before[0], token) if fits is None else fits):
+                    continue
+            last[end] = token, length
+        tokens, end = [], size
         while end:
-            tokens.append(last[end])
-            end -= len(last[end].removesuffix(self.suffix)) if end == len(letters) else len(last[end])
+            token, length = last[end]
+            tokens.append(token)
+            end -= length
         return tokens[::-1]
 
     def _word(self, word: str) -> tuple[int, str, str]:
