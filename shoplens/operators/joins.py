@@ -1,8 +1,7 @@
 """Joins of the order fact table to lookups and to other facts.
 
-A small side is broadcast only after its row count is checked against a bound; above the
-bound the join falls back to a shuffle join, which adaptive execution may still turn into a
-broadcast at run time once real sizes are known.
+Which joins broadcast their small side is left to Spark, which compares sizes in bytes with its
+broadcast threshold and decides again at run time.
 """
 
 from __future__ import annotations
@@ -10,25 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup, in rows, that is broadcast to every executor without further thought.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """`df` marked for broadcast when it has at most `max_rows` rows, else unchanged.
-    Counting reads only the small side."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def lookup_join(orders: DataFrame, lookup: DataFrame, key: str = "category",
-                max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Inner join of the orders to a small lookup on `key`, sending the lookup to every task so
-    the order rows stay where they are. Each order row appears once per matching lookup row;
+def lookup_join(orders: DataFrame, lookup: DataFrame, key: str = "category") -> DataFrame:
+    """Inner join of the orders to a lookup on `key`. A small lookup is sent to every task, so the
+    order rows stay where they are. Each order row appears once per matching lookup row;
     a NULL key matches nothing; the key appears once."""
-    small = broadcast_if_small(lookup, max_rows)
     extra = [c for c in lookup.columns if c != key]
-    return orders.join(small, key, "inner").select(*orders.columns, *extra)
+    return orders.join(lookup, key, "inner").select(*orders.columns, *extra)
 
 
 def copartitioned_join(left: DataFrame, right: DataFrame, key: str = "order_id", n: int = 16) -> DataFrame:
@@ -41,12 +27,14 @@ def copartitioned_join(left: DataFrame, right: DataFrame, key: str = "order_id",
     return lp.join(rp.hint("merge"), key, "inner")
 
 
-def salted_join(big: DataFrame, small: DataFrame, key: str = "category", salts: int = 4) -> DataFrame:
-    """Inner join on `key` that spreads every key value over `salts` shuffle partitions.
+def salted_join(big: DataFrame, small: DataFrame, key: str = "category", salts: int | None = None) -> DataFrame:
+    """Inner join on `key` that spreads every key value over `salts` shuffle partitions, by default
+    all of them.
 
     Each row of the big side gets a salt from a hash of the whole row (repeatable, and spread
     within a key); the small side is copied once per salt. Joining on (key, salt) splits a hot
     key over `salts` tasks. Helper columns are dropped; the key appears once."""
+    salts = salts or int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salts)).cast("int")
     left = big.withColumn("_salt", salt)
     right = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
@@ -58,11 +46,11 @@ def salted_join(big: DataFrame, small: DataFrame, key: str = "category", salts:
 def star_enrich(orders: DataFrame, customers: DataFrame, categories: DataFrame) -> DataFrame:
     """Orders with customer name and city and category description: seven columns. Each order
     joins every distinct (customer_id, name, city) and (category, description); unmatched orders
-    are dropped. The category lookup is broadcast after a size check; the customer side grows
-    with the data and is left to the planner."""
+    are dropped. A customer with a large
+    share of the orders is split over tasks by adaptive execution."""
     o = orders.select("order_id", "customer_id", "amount", "category")
     c = customers.select("customer_id", "name", "city").distinct()
-    d = broadcast_if_small(categories.select("category", "description").distinct())
+    d = categories.select("category", "description").distinct()
     return (
         o.join(c, "customer_id", "inner")
         .join(d, "category", "inner")
@@ -72,9 +60,8 @@ def star_enrich(orders: DataFrame, customers: DataFrame, categories: DataFrame)
 
 def tax_enrich(orders: DataFrame, categories: DataFrame) -> DataFrame:
     """Orders with their category's tax rate (the greatest when a category is listed twice), tax
-    and gross amount; orders without a rate keep NULLs. The rates are one row per category and
-    are broadcast after a size check."""
-    rates = broadcast_if_small(categories.groupBy("category").agg(F.max("tax_rate").alias("tax_rate")))
+    and gross amount; orders without a rate keep NULLs. The rates are one row per category."""
+    rates = categories.groupBy("category").agg(F.max("tax_rate").alias("tax_rate"))
     tax = F.col("amount") * F.col("tax_rate")
     return (
         orders.select("order_id", "customer_id", "category", "amount")

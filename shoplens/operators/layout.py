@@ -107,12 +107,14 @@ def iterate_table(df: DataFrame, n: int = 10, step: Callable[[DataFrame, int], D
                   state_path: str | None = None, every: int = 5) -> DataFrame:
     """Apply `step` for i = 1..n, cutting the lineage every `every` steps.
 
-    With `state_path` (shared storage) each cut is a Parquet table `step=<i>` under it, and a
-    rerun resumes from the last completed cut instead of starting over; without it the cut is
-    a reliable checkpoint to the session's checkpoint folder. Either way the result does not
-    depend on where the lineage is cut."""
+    With `state_path` (shared storage, one folder per run) each cut is a Parquet table `step=<i>`
+    under it. A run that stopped resumes from its last cut; one that finished is never used again.
+    Without it the cut is a reliable checkpoint to the session's checkpoint folder. Either way the
+    result does not depend on where the lineage is cut."""
     spark = df.sparkSession
     start = 0
+    if state_path and _completed(spark, f"{state_path}/finished"):
+        raise ValueError(f"the run in {state_path} has finished; name a new folder")
     if state_path:
         for i in range(n - n % every, 0, -every):
             if _completed(spark, f"{state_path}/step={i}"):
@@ -128,4 +130,6 @@ def iterate_table(df: DataFrame, n: int = 10, step: Callable[[DataFrame, int], D
             else:
                 shared_root(spark)
                 df = df.checkpoint(eager=True)
+    if state_path:
+        spark.range(1).write.parquet(f"{state_path}/finished")
     return df

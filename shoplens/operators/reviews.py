@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.labels import sentiment
-from shoplens.functions.money import as_money
 from shoplens.functions.text import ascii_zip, normalize_text, unicode_zip_or_unknown
 
 
@@ -32,36 +31,21 @@ def score_sentiment(reviews: DataFrame) -> DataFrame:
     return reviews.select("review_id", "score", sentiment("score").alias("sentiment"))
 
 
-def zscore_col_stats(df: DataFrame, column: str = "amount", group: str = "category") -> DataFrame:
-    """Per group: count, exact sum and sum of squares, minimum and maximum of `column`."""
-    x = as_money(column)
-    return df.groupBy(group).agg(
-        F.count(column).alias("_n"),
-        F.sum(x).alias("_s1"),
-        F.sum(x * x).alias("_s2"),
-        F.min(column).alias("_lo"),
-        F.max(column).alias("_hi"),
-    )
-
-
 def add_group_zscore(df: DataFrame, column: str = "amount", group: str = "category") -> DataFrame:
     """Add `<column>_zscore` within each group using the sample standard deviation. When the
     deviation is 0 or undefined (fewer than two values, or all equal) every row of the group
     gets 0.0; otherwise a NULL value gives NULL.
 
     The statistics are one row per group, joined back null-safely, instead of a window: a
-    window would put each group, however large, in a single task. Sums are exact, so the
-    result does not depend on how the rows are split."""
-    stats = zscore_col_stats(df, column, group).withColumnRenamed(group, "_g")
-    n = F.col("_n").cast("double")
-    s1 = F.col("_s1").cast("double")
-    s2 = F.col("_s2").cast("double")
-    mean = s1 / n
-    sd = F.sqrt(F.greatest((s2 - s1 * s1 / n) / (n - 1), F.lit(0.0)))
-    flat = (F.col("_n") < 2) | (F.col("_lo") == F.col("_hi"))
-    z = F.when(flat, F.lit(0.0)).otherwise((F.col(column) - mean) / sd)
+    window would put each group, however large, in a single task."""
+    stats = df.groupBy(F.col(group).alias("_g")).agg(
+        F.avg(column).alias("_mean"), F.stddev_samp(column).alias("_sd"),
+        F.min(column).alias("_lo"), F.max(column).alias("_hi"),
+    )
+    flat = F.col("_sd").isNull() | (F.col("_sd") == 0) | (F.col("_lo") == F.col("_hi"))
+    z = F.when(flat, F.lit(0.0)).otherwise((F.col(column) - F.col("_mean")) / F.col("_sd"))
     joined = df.join(stats, df[group].eqNullSafe(stats["_g"]), "left")
-    return joined.withColumn(f"{column}_zscore", z).drop("_g", "_n", "_s1", "_s2", "_lo", "_hi")
+    return joined.withColumn(f"{column}_zscore", z).drop("_g", "_mean", "_sd", "_lo", "_hi")
 
 
 def group_zscore(reviews: DataFrame, column: str = "amount") -> DataFrame:

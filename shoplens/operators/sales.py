@@ -305,8 +305,8 @@ def delivery_sla_by_region(orders_with_days: DataFrame) -> DataFrame:
 
 def product_sales_ranking(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Exact revenue per product joined to its (product_id, category) pairs, ranked within the
-    category (ties share a rank). Ranks run over one row per product, sliced by revenue when a
-    category holds too many products for one task (see `series.ranks_within`)."""
+    category (ties share a rank). Ranks run over one row per product, sliced by revenue, since one
+    category may hold most products (see `series.ranks_within`)."""
     revenue = (
         orders.groupBy("product_id")
         .agg(exact_sum("amount").alias("revenue"))
@@ -371,15 +371,15 @@ def customer_return_profile(orders: DataFrame, returns: DataFrame) -> DataFrame:
     rows (`spent`, NULL when every amount is NULL) and `refund_share` = refund_total / spent
     (NULL when spent is NULL or 0).
 
-    Refunds are summed per order id before the join and orders are reduced to distinct
+    A refund belongs to the order with its order id and customer id. Refunds are summed per order before the join and orders are reduced to distinct
     (customer, order id) pairs, so the join holds one row per order on each side, and every
     aggregate by customer is combined inside the map tasks before its shuffle."""
     zero = F.lit(0).cast("decimal(38,2)")
     spend = orders.groupBy("customer_id").agg(F.sum(as_money("amount")).alias("_spent"))
     ids = orders.where(F.col("order_id").isNotNull()).select("customer_id", "order_id").distinct()
-    refunds = returns.groupBy("order_id").agg(F.sum(as_money("refund_amount")).alias("_refund"))
+    refunds = returns.groupBy("order_id", "customer_id").agg(F.sum(as_money("refund_amount")).alias("_refund"))
     per_customer = (
-        ids.join(refunds.withColumn("_hit", F.lit(1)), "order_id", "left")
+        ids.join(refunds.withColumn("_hit", F.lit(1)), ["order_id", "customer_id"], "left")
         .groupBy("customer_id")
         .agg(
             F.count(F.lit(1)).alias("_orders"),

@@ -10,10 +10,10 @@ from shoplens.functions.money import as_money, exact_sum
 
 
 def split_txns(txns: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean, quarantine). Retries repeat a row whole, so one row per tx_id is kept. Rows whose
+    """(clean, quarantine). Retries repeat a row whole, so distinct rows are kept. Rows whose
     tx_date is not a valid yyyy-MM-dd date go to the quarantine with reason 'tx_date'; the
     others get a typed tx_date and tx_month."""
-    once = txns.dropDuplicates(["tx_id"]).withColumn("_d", parse_iso_date("tx_date"))
+    once = txns.distinct().withColumn("_d", parse_iso_date("tx_date"))
     clean = once.where(F.col("_d").isNotNull()).select(
         "tx_id", "account_id", "amount", "tx_type", F.col("_d").alias("tx_date"), "category",
         month_text("_d").alias("tx_month"),

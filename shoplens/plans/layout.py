@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplens.operators import joins, layout, sales
 from shoplens.sources.storage import job_path
 from shoplens.sources.tables import read_table
-from shoplens.sources.writers import filtered_scan, save_bucketed, write_partitioned
+from shoplens.sources.writers import filtered_scan, read_as_written, save_bucketed, write_partitioned
 
 ORDER_COLUMNS = [
     "order_id", "customer_id", "product_id", "category", "amount", "quantity",
@@ -41,7 +41,7 @@ def partitioned_write(spark: SparkSession, data_dir: str, target: str | None = N
     the data set read back in the export's column order."""
     path = target or job_path(spark, "orders_by_region")
     write_partitioned(_orders(spark, data_dir), path, column)
-    return spark.read.parquet(path).select(*ORDER_COLUMNS)
+    return read_as_written(spark, path, _orders(spark, data_dir).schema).select(*ORDER_COLUMNS)
 
 
 def read_region(spark: SparkSession, path: str, column: str = "region", value: str = "Calderwick") -> DataFrame:
@@ -63,12 +63,11 @@ def enrich_region(spark: SparkSession, path: str, data_dir: str, region: str = "
     return spark.read.parquet(out)
 
 
-def skewed_order_layout(spark: SparkSession, data_dir: str, target: str | None = None,
-                        rows_per_file: int = 1_000_000) -> DataFrame:
+def skewed_order_layout(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Share of rows per region with a skew level; the orders are written partitioned by region
-    with any region over 30% spread over several files."""
+    with every region spread over several tasks."""
     orders = _orders(spark, data_dir)
-    write_partitioned(orders, target or job_path(spark, "orders_spread"), "region", 30, rows_per_file)
+    write_partitioned(orders, target or job_path(spark, "orders_spread"), "region")
     return layout.region_skew(orders, "region")
 
 

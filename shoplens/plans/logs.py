@@ -8,7 +8,7 @@ from shoplens.functions.logfields import parse_lines
 from shoplens.operators import logs
 from shoplens.sources.files import read_log_files
 from shoplens.sources.storage import job_path
-from shoplens.sources.tables import read_table, spread_for_cpu
+from shoplens.sources.tables import read_table
 from shoplens.sources.writers import overwrite_table
 
 
@@ -18,7 +18,7 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _lines_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw lines, spread over the cores first if the scan alone would not use them all."""
-    return spread_for_cpu(_lines(spark, data_dir).select("line"))
+    return _lines(spark, data_dir).select("line")
 
 
 def ingest_access_log(lines: DataFrame, out_path: str) -> DataFrame:
@@ -76,12 +76,12 @@ def approx_distinct_clients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Client sessions (30-minute gaps) over the deduplicated request lines."""
-    return logs.client_sessions(spread_for_cpu(_lines(spark, data_dir)))
+    return logs.client_sessions(_lines(spark, data_dir))
 
 
 def daily_traffic_report(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Per day and hour traffic from the deduplicated request table, written as a table."""
-    report = logs.daily_traffic_report(logs.parsed_requests(spread_for_cpu(_lines(spark, data_dir))))
+    report = logs.daily_traffic_report(logs.parsed_requests(_lines(spark, data_dir)))
     return overwrite_table(report, out_path or job_path(spark, "daily_traffic_report"))
 
 

@@ -175,7 +175,7 @@ def lookup_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return joins.lookup_join(_orders(spark, data_dir), read_table(spark, data_dir, "category_info"))
 
 
-def salted_join(spark: SparkSession, data_dir: str, salts: int = 4) -> DataFrame:
+def salted_join(spark: SparkSession, data_dir: str, salts: int | None = None) -> DataFrame:
     """Orders joined to the category lookup with every key spread over `salts` salts."""
     return joins.salted_join(_orders(spark, data_dir), read_table(spark, data_dir, "category_info"), salts=salts)
 
@@ -420,9 +420,11 @@ FROM g JOIN s ON g.cohort = s.cohort
 CUSTOMER_RETURN_PROFILE_SQL = """
 WITH s AS (SELECT customer_id, SUM(CAST(amount AS DECIMAL(18,2))) AS spent FROM shop_orders GROUP BY customer_id),
      ids AS (SELECT DISTINCT customer_id, order_id FROM shop_orders WHERE order_id IS NOT NULL),
-     r AS (SELECT order_id, SUM(CAST(refund_amount AS DECIMAL(18,2))) AS refund FROM order_returns GROUP BY order_id),
+     r AS (SELECT order_id, customer_id, SUM(CAST(refund_amount AS DECIMAL(18,2))) AS refund
+           FROM order_returns GROUP BY order_id, customer_id),
      c AS (SELECT ids.customer_id, COUNT(*) AS n, COUNT(r.order_id) AS refunded, SUM(r.refund) AS refund_total
-           FROM ids LEFT JOIN r ON ids.order_id = r.order_id GROUP BY ids.customer_id)
+           FROM ids LEFT JOIN r ON ids.order_id = r.order_id AND ids.customer_id = r.customer_id
+           GROUP BY ids.customer_id)
 SELECT s.customer_id, COALESCE(c.n, 0) AS orders, COALESCE(c.refunded, 0) AS refunded_orders,
        CAST(COALESCE(c.refund_total, 0) AS DOUBLE) AS refund_total, CAST(s.spent AS DOUBLE) AS spent,
        CASE WHEN s.spent <> 0 THEN CAST(COALESCE(c.refund_total, 0) AS DOUBLE) / CAST(s.spent AS DOUBLE) END AS refund_share

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import layout, txns
@@ -70,13 +68,9 @@ def layout_reports(kept: DataFrame) -> DataFrame:
 
 
 def iterate_table(spark: SparkSession, data_dir: str, n: int = 10, state_path: str | None = None) -> DataFrame:
-    """amount x i for i = 1..n, with a saved cut every fifth step that a rerun resumes from.
-    The default state folder is named after the input files and n, so a rerun over the same
-    input resumes and a run over other input starts afresh."""
+    """amount x i for i = 1..n over the current input, its lineage cut every fifth step. With a
+    `state_path` of its own, a run that stopped is resumed from its last cut."""
     txns_df = _txns(spark, data_dir)
-    if state_path is None:
-        key = hashlib.sha1("\n".join(sorted(txns_df.inputFiles()) + [str(n)]).encode()).hexdigest()[:16]
-        state_path = job_path(spark, "iterate_table", key)
     return layout.iterate_table(txns_df, n, state_path=state_path)
 
 

@@ -21,6 +21,8 @@ def shared_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="shoplens-")
         _log.warning("spark.checkpoint.dir is not set; using local folder %s (local runs only)", root)
         spark.conf.set("spark.checkpoint.dir", root)

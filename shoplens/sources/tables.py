@@ -13,14 +13,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table `name` from `data_dir`. Scans are lazy: Catalyst prunes columns and pushes
     filters into the Parquet reader for whatever the caller selects."""
     return spark.read.parquet(table_path(data_dir, name))
-
-
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """`df` spread round-robin over the cluster's cores when its scan yields fewer partitions
-    than cores (a few large files, or one row group), so CPU-heavy per-row work such as text
-    parsing runs in parallel. A scan with enough partitions is returned unchanged, so large
-    inputs pay no extra shuffle."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

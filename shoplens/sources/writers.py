@@ -2,54 +2,39 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 
-def write_partitioned(df: DataFrame, path: str, partition_col: str = "region", hot_share: float = 30,
-                      rows_per_file: int = 1_000_000) -> None:
+def write_partitioned(df: DataFrame, path: str, partition_col: str = "region", slices: int = 16) -> None:
     """Parquet with one directory `<col>=<value>` per key value, replacing the whole target.
 
-    Rows are shuffled on (value, file number) so each task writes few directories, but no value
-    is funnelled through one task: a value is spread over files of at most `rows_per_file` rows,
-    and a value holding more than `hot_share` percent of all rows over at least two files,
-    written by as many tasks. Only the counts of values that need several files reach the
-    driver; there are at most total / rows_per_file + 100 / hot_share of them."""
-    total = df.select(F.count(F.lit(1))).scalar()
-    counts = df.groupBy(partition_col).agg(F.count(F.lit(1)).alias("_n"))
-    share = F.col("_n").cast("double") / total.cast("double") * F.lit(100.0)
-    big = counts.where((F.col("_n") > rows_per_file) | (share > hot_share)).collect()
-    files = {r[partition_col]: max(2, math.ceil(r["_n"] / rows_per_file)) for r in big}
-    # Files per value: a map lookup for the large values, 1 for every other value.
-    pairs = [x for value, n in files.items() if value is not None for x in (F.lit(value), F.lit(n))]
-    k = F.element_at(F.create_map(*pairs), F.col(partition_col)) if pairs else F.lit(None)
-    k = F.when(F.col(partition_col).isNull(), F.lit(files.get(None, 1))).otherwise(F.coalesce(k, F.lit(1)))
-    spread = df.withColumn("_file", F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), k))
-    n_parts = max(df.sparkSession.sparkContext.defaultParallelism, sum(files.values()) + 1)
-    # Should two slices of a hot value land in one task, the record cap still splits its rows
-    # into files of similar size.
-    hot = [r["_n"] for r in big if r["_n"] <= rows_per_file]
-    cap = min([rows_per_file] + [math.ceil(n / 2) for n in hot])
-    (
-        spread.repartition(n_parts, partition_col, "_file")
-        .drop("_file")
-        .write.mode("overwrite")
-        .option("maxRecordsPerFile", cap)
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
+    Every value is cut into the same number of `slices` by a hash of its rows, and a slice is
+    written by one task, so no value is funnelled through one task and a value has at most `slices`
+    files, however many tasks read the input. Raise `slices` for values of many gigabytes."""
+    piece = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(slices))
+    # A stated number of partitions keeps adaptive execution from merging the slices again.
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    df.repartition(parts, F.col(partition_col), piece).write.mode("overwrite").partitionBy(partition_col).parquet(path)
+
+
+def read_as_written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A partitioned table with the column types it was written with: left to itself, Spark reads
+    the text `01` of a directory name as the number 1."""
+    return spark.read.schema(schema).parquet(path)
 
 
 def filtered_scan(spark: SparkSession, path: str, column: str = "region", value: str = "Calderwick",
                   columns: list[str] | None = None) -> DataFrame:
-    """Rows of a partitioned Parquet data set where `column` equals `value`.
+    """Rows of a partitioned Parquet data set where the text column `column` equals `value`.
 
     The filter is written against the scan, so Catalyst turns it into partition pruning when the
     column is a partition column (only that directory is listed and read) and into a Parquet
     pushed filter otherwise (row groups whose statistics exclude the value are skipped)."""
     df = spark.read.parquet(path)
+    text = StructType([StructField(f.name, StringType()) if f.name == column else f for f in df.schema])
+    df = read_as_written(spark, path, text)
     out = df.where(F.col(column) == F.lit(value))
     return out.select(*columns) if columns else out
 
@@ -68,10 +53,14 @@ def save_bucketed(df: DataFrame, table: str, key: str = "customer_id", buckets:
 
 
 def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write `df` as Parquet at `path`, replacing what was there, and return it read back."""
-    writer = df.write.mode("overwrite")
+    """Write `df` as Parquet at `path`, replacing what was there, and return it read back
+    under its own column types. Rows of a partitioned table are first gathered by partition value:
+    adaptive execution splits large values and merges small ones, so the number of files follows
+    the size of the data."""
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by)
+    else:
+        writer = df.write.mode("overwrite")
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return read_as_written(df.sparkSession, path, df.schema)
 

@@ -2,6 +2,7 @@
 operators keep every row."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoplens.operators import joins, logs, reviews, sales, series, txns
 from shoplens.sources.tables import read_table
@@ -11,7 +12,8 @@ CASES = [
     ("shop_orders", lambda df: sales.order_gaps(df)),
     ("shop_orders", lambda df: sales.category_metrics(df)),
     ("shop_orders", lambda df: sales.top_per_category(df, 3)),
-    ("product_reviews", lambda df: reviews.group_zscore(df)),
+    # Means and deviations differ in the last digits with the order of summation.
+    ("product_reviews", lambda df: reviews.group_zscore(df).withColumn("amount_zscore", F.round("amount_zscore", 9))),
     ("price_bars", lambda df: series.moving_averages(df)),
     ("price_bars", lambda df: series.stock_indicators(series.clean_bars(df))),
     ("account_txns", lambda df: txns.running_balance(txns.split_txns(df)[0])),

@@ -11,7 +11,8 @@ from pyspark.sql.utils import AnalysisException
 from shoplens.operators import columns, layout
 from shoplens.sources.tables import read_table
 from shoplens.testing import plan_text
-from shoplens.sources.writers import filtered_scan, write_partitioned
+from shoplens.plans import txns as txn_plans
+from shoplens.sources.writers import filtered_scan, overwrite_table, write_partitioned
 
 
 def _orders(spark, sf001):
@@ -50,10 +51,10 @@ def test_resize_partitions(spark, sf001):
 def test_spread_write_splits_hot_region(spark, sf001):
     path = tempfile.mkdtemp(prefix="spread-")
     df = _orders(spark, sf001)
-    write_partitioned(df, path, "region", 30, rows_per_file=1_000_000)
+    write_partitioned(df, path, "region", slices=4)
     hot = [f for f in os.listdir(os.path.join(path, "region=Brennmoor")) if f.endswith(".parquet")]
     cold = [f for f in os.listdir(os.path.join(path, "region=Ironvale")) if f.endswith(".parquet")]
-    assert len(hot) >= 2 and len(cold) == 1
+    assert 2 <= len(hot) <= 4 and len(cold) <= 4
     back = spark.read.parquet(path).select(*df.columns)
     assert sorted(map(str, back.collect())) == sorted(map(str, df.collect()))
 
@@ -81,9 +82,12 @@ def test_shared_table_releases_on_failure(spark, sf001):
 def test_iterate_table_resumes_and_does_not_depend_on_cuts(spark, sf001):
     df = read_table(spark, sf001, "account_txns")
     state = tempfile.mkdtemp(prefix="iter-")
-    first = layout.iterate_table(df, 7, state_path=state)
-    assert os.path.exists(os.path.join(state, "step=5", "_SUCCESS"))
+    half = layout.iterate_table(df.withColumn("run", F.lit(1)), 5)
+    half.drop("run").write.parquet(os.path.join(state, "step=5"))  # as a run leaves it that stopped after step 5
     resumed = layout.iterate_table(df, 7, state_path=state)
+    first = layout.iterate_table(df, 7)
+    with pytest.raises(ValueError):
+        layout.iterate_table(df, 7, state_path=state)
     plain = df
     for i in range(1, 8):
         plain = layout.amount_times_step(plain, i)
@@ -112,8 +116,22 @@ def test_partitioned_write_spreads_large_and_null_values(spark):
     rows = [(i, "hot" if i % 10 < 7 else ("cold" if i % 10 < 9 else None)) for i in range(200)]
     df = spark.createDataFrame(rows, "id int, region string")
     path = tempfile.mkdtemp(prefix="spread-null-")
-    write_partitioned(df, path, "region", hot_share=30, rows_per_file=30)
+    write_partitioned(df, path, "region", slices=8)
     hot = [f for f in os.listdir(os.path.join(path, "region=hot")) if f.endswith(".parquet")]
-    assert len(hot) >= 5
+    assert len(hot) > 1
     back = spark.read.parquet(path).select("id", "region")
     assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
+
+
+def test_partition_values_stay_text(spark):
+    df = spark.createDataFrame([(1, "01"), (2, "1")], "id int, region string")
+    path = tempfile.mkdtemp(prefix="text-")
+    assert sorted(map(tuple, overwrite_table(df, path, ["region"]).select("id", "region").collect())) == [(1, "01"), (2, "1")]
+    assert [r.id for r in filtered_scan(spark, path, "region", "1").collect()] == [2]
+
+
+def test_iterate_table_follows_its_input(spark):
+    folder = tempfile.mkdtemp(prefix="txns-")
+    for amount in (1.0, 7.0):
+        spark.createDataFrame([(amount,)], "amount double").write.mode("overwrite").parquet(f"{folder}/account_txns.parquet")
+        assert txn_plans.iterate_table(spark, folder).first().iter_10 == amount * 10

@@ -5,6 +5,7 @@ import datetime as dt
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoplens.functions.text import normalize_text
 from shoplens.operators import reviews, series, txns
@@ -133,19 +134,21 @@ def test_sliced_ranks_equal_window_ranks(spark, sf001, slices):
     df = bars.unionByName(extra)
     kinds = ("rank", "dense_rank", "row_number")
     plain = series.ranks_by_close(df, kinds)
-    sliced = series.ranks_by_close(df, kinds, slices=slices, max_rows=0)
+    ties = [F.col("symbol").asc(), F.col("volume").asc_nulls_first()]
+    sliced = series.ranks_within(df, "trade_date", "close", kinds, ties, slices)
     assert sorted(map(tuple, sliced.select(*plain.columns).collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
 
 
-def test_sliced_product_ranks_equal_window_ranks(spark, sf001):
-    from pyspark.sql import functions as F
+def test_ranks_keep_rows_without_group(spark):
+    rows = [("a", 1.0), ("a", 2.0), (None, 5.0), (None, None), (None, 7.0)]
+    df = spark.createDataFrame(rows, "category string, revenue double")
+    got = {(r.category, r.revenue): r["rank"] for r in series.ranks_within(df, "category", "revenue").collect()}
+    assert got == {("a", 1.0): 2, ("a", 2.0): 1, (None, 5.0): 2, (None, None): 3, (None, 7.0): 1}
 
-    from shoplens.sources.tables import read_table
 
-    orders = read_table(spark, sf001, "shop_orders")
-    revenue = orders.groupBy("product_id").agg(F.sum("quantity").cast("double").alias("revenue"))
-    pairs = read_table(spark, sf001, "product_catalog").select("product_id", "category").distinct()
-    df = revenue.join(pairs, "product_id")
-    plain = series.ranks_within(df, "category", "revenue", ("rank", "dense_rank"))
-    sliced = series.ranks_within(df, "category", "revenue", ("rank", "dense_rank"), slices=3, max_rows=0)
-    assert sorted(map(tuple, sliced.select(*plain.columns).collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
+def test_close_values_keep_their_digits(spark):
+    df = spark.createDataFrame([("x", 10000000.00), ("x", 10000000.01)], "category string, amount double")
+    got = sorted(r.amount_zscore for r in reviews.add_group_zscore(df).collect())
+    assert got == pytest.approx([-(0.5**0.5), 0.5**0.5], rel=1e-4)
+    bars = spark.createDataFrame([("A", d(2022, 1, 3), 0.0049, 1)], "symbol string, trade_date date, close double, volume bigint")
+    assert series.moving_averages(bars).first().ma_5 == pytest.approx(0.0049)
