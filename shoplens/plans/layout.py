@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import joins, layout, sales
-from shoplens.sources.storage import job_path
+from shoplens.sources.storage import output_path
 from shoplens.sources.tables import read_table
 from shoplens.sources.writers import filtered_scan, read_as_written, save_bucketed, write_partitioned
 
@@ -39,7 +39,7 @@ def partitioned_write(spark: SparkSession, data_dir: str, target: str | None = N
                       column: str = "region") -> DataFrame:
     """Write the orders with one directory per `column` value, replacing the target, and return
     the data set read back in the export's column order."""
-    path = target or job_path(spark, "orders_by_region")
+    path = target or output_path(spark, data_dir, "orders_by_region")
     write_partitioned(_orders(spark, data_dir), path, column)
     return read_as_written(spark, path, _orders(spark, data_dir).schema).select(*ORDER_COLUMNS)
 
@@ -58,7 +58,7 @@ def enrich_region(spark: SparkSession, path: str, data_dir: str, region: str = "
     enriched = joins.star_enrich(
         orders, read_table(spark, data_dir, "shop_customers"), read_table(spark, data_dir, "category_info")
     )
-    out = out_path or job_path(spark, "region_enrichment", region)
+    out = out_path or output_path(spark, data_dir, "region_enrichment", region)
     enriched.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
@@ -67,14 +67,14 @@ def skewed_order_layout(spark: SparkSession, data_dir: str, target: str | None =
     """Share of rows per region with a skew level; the orders are written partitioned by region
     with every region spread over several tasks."""
     orders = _orders(spark, data_dir)
-    write_partitioned(orders, target or job_path(spark, "orders_spread"), "region")
+    write_partitioned(orders, target or output_path(spark, data_dir, "orders_spread"), "region")
     return layout.region_skew(orders, "region")
 
 
 def bucketed_order_store(spark: SparkSession, data_dir: str, table: str = "shop_orders_by_customer",
                          buckets: int = 32) -> DataFrame:
     """Save the orders as a catalog table bucketed by customer_id (replacing it), read back."""
-    path = job_path(spark, "tables", table)
+    path = output_path(spark, data_dir, "tables", table)
     return save_bucketed(_orders(spark, data_dir), table, "customer_id", buckets, path).select(*ORDER_COLUMNS)
 
 
@@ -83,11 +83,11 @@ def bucketed_customer_revenue(spark: SparkSession, data_dir: str, buckets: int =
     the same bucket count: the aggregation and the join read the buckets in place, so neither
     table is shuffled."""
     orders = save_bucketed(_orders(spark, data_dir), "shop_orders_by_customer", "customer_id", buckets,
-                           job_path(spark, "tables", "shop_orders_by_customer"))
+                           output_path(spark, data_dir, "tables", "shop_orders_by_customer"))
     customers = save_bucketed(
         read_table(spark, data_dir, "shop_customers").select("customer_id", "name"),
         "shop_customer_names_by_customer", "customer_id", buckets,
-        job_path(spark, "tables", "shop_customer_names_by_customer"),
+        output_path(spark, data_dir, "tables", "shop_customer_names_by_customer"),
     )
     return sales.customer_revenue(orders, customers)
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.functions.logfields import parse_lines
 from shoplens.operators import logs
-from shoplens.sources.files import read_log_files
-from shoplens.sources.storage import job_path
+from shoplens.sources.files import read_log_files, read_shipped_lines
+from shoplens.sources.storage import output_path
 from shoplens.sources.tables import read_table
 from shoplens.sources.writers import overwrite_table
 
@@ -17,7 +17,7 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _lines_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw lines, spread over the cores first if the scan alone would not use them all."""
+    """The text of the raw lines alone."""
     return _lines(spark, data_dir).select("line")
 
 
@@ -34,9 +34,9 @@ def ingest_log_files(spark: SparkSession, logs_path: str, out_path: str) -> Data
     return ingest_access_log(read_log_files(spark, logs_path, base=logs_path), out_path)
 
 
-def access_log_ingest(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """The request table from the log lines, written partitioned by day."""
-    return ingest_access_log(_lines(spark, data_dir), out_path or job_path(spark, "access_log"))
+def ingest_shipped_lines(spark: SparkSession, lines_path: str, out_path: str) -> DataFrame:
+    """The request table from a log shipper's text files (see `read_shipped_lines`)."""
+    return ingest_access_log(read_shipped_lines(spark, lines_path), out_path)
 
 
 def log_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +82,7 @@ def session_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_traffic_report(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Per day and hour traffic from the deduplicated request table, written as a table."""
     report = logs.daily_traffic_report(logs.parsed_requests(_lines(spark, data_dir)))
-    return overwrite_table(report, out_path or job_path(spark, "daily_traffic_report"))
+    return overwrite_table(report, out_path or output_path(spark, data_dir, "daily_traffic_report"))
 
 
 # Reference SQL (DuckDB). The parsing rules are restated with DuckDB's string functions.

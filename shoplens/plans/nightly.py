@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplens.operators import joins, sales, txns
 from shoplens.plans.loads import load_customers, load_orders
 from shoplens.plans.txns import load_transactions
-from shoplens.sources.storage import job_path
+from shoplens.sources.storage import output_path
 from shoplens.sources.tables import read_table
 from shoplens.sources.writers import overwrite_table
 
@@ -22,7 +22,7 @@ from shoplens.sources.writers import overwrite_table
 def nightly_batch(spark: SparkSession, data_dir: str, out_root: str | None = None,
                   parallel_jobs: int = 4) -> DataFrame:
     """Run the nightly loads and reports over the exports in `data_dir`."""
-    out = out_root or job_path(spark, "nightly")
+    out = out_root or output_path(spark, data_dir, "nightly")
 
     def t(name: str) -> DataFrame:
         return read_table(spark, data_dir, name)

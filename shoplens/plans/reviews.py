@@ -2,17 +2,13 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import reviews, sentiment_model
-from shoplens.sources.storage import job_path
+from shoplens.sources.storage import output_path
 from shoplens.sources.tables import read_table
 from shoplens.sources.writers import overwrite_table
 
-_log = logging.getLogger(__name__)
-
 
 def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "product_reviews")
@@ -51,17 +47,17 @@ def review_score_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_features(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """The feature table, written and returned read back."""
     table = reviews.review_features(_reviews(spark, data_dir))
-    return overwrite_table(table, out_path or job_path(spark, "review_features"))
+    return overwrite_table(table, out_path or output_path(spark, data_dir, "review_features"))
 
 
-def review_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train on reviews whose id does not end in 0, label the held-out ones and log the
-    held-out accuracy next to the majority-label baseline."""
+def review_sentiment_model(spark: SparkSession, data_dir: str, accuracy_path: str | None = None) -> DataFrame:
+    """Train on reviews whose id does not end in 0 and label the held-out ones. Their accuracy, next to
+    that of the majority label, is written as a table of one row."""
     labelled = sentiment_model.labelled_reviews(_reviews(spark, data_dir))
     model = sentiment_model.train_sentiment(sentiment_model.training_split(labelled))
     predictions = sentiment_model.predict_sentiment(model, sentiment_model.held_out(labelled))
-    score = sentiment_model.held_out_accuracy(predictions, labelled).first()
-    _log.info("sentiment model: held-out accuracy %s, majority label %s", score[0], score[1])
+    accuracy = sentiment_model.held_out_accuracy(predictions, labelled)
+    overwrite_table(accuracy, accuracy_path or output_path(spark, data_dir, "sentiment_accuracy"))
     return predictions
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import columns, joins, sales
 from shoplens.operators.loads import split_orders
-from shoplens.sources.storage import job_path
+from shoplens.sources.storage import output_path
 from shoplens.sources.tables import read_table
 from shoplens.sources.writers import overwrite_table
 
@@ -199,7 +199,7 @@ def star_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
 def tax_enriched_orders(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Orders with tax rate, tax and gross amount, written as a table and returned read back."""
     taxed = joins.tax_enrich(_orders(spark, data_dir), read_table(spark, data_dir, "category_info"))
-    return overwrite_table(taxed, out_path or job_path(spark, "tax_enriched_orders"))
+    return overwrite_table(taxed, out_path or output_path(spark, data_dir, "tax_enriched_orders"))
 
 
 # Reference SQL. Money sums are exact: each value as DECIMAL(18,2), the sum cast to DOUBLE.

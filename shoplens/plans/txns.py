@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import layout, txns
-from shoplens.sources.storage import job_path, shared_root
+from shoplens.sources.storage import output_path, shared_root
 from shoplens.sources.tables import read_table
 from shoplens.sources.writers import overwrite_table
 
@@ -25,7 +25,7 @@ def load_transactions(raw: DataFrame, out_path: str) -> DataFrame:
 
 def txn_clean_load(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """The transaction load: retries dropped, invalid dates quarantined, clean rows written by month."""
-    return load_transactions(_txns(spark, data_dir), out_path or job_path(spark, "transactions"))
+    return load_transactions(_txns(spark, data_dir), out_path or output_path(spark, data_dir, "transactions"))
 
 
 def account_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def transaction_reports(spark: SparkSession, data_dir: str, out_path: str | None
     """Load and clean the transactions once (the written clean table is the shared input), then
     write the reports by month and type, month and category, and account and month. Returns
     the report by month and type."""
-    out = out_path or job_path(spark, "transaction_reports")
+    out = out_path or output_path(spark, data_dir, "transaction_reports")
     clean = load_transactions(_txns(spark, data_dir), f"{out}/load")
     by_type = overwrite_table(txns.monthly_report(clean, "tx_type"), f"{out}/by_type")
     overwrite_table(txns.monthly_report(clean, "category"), f"{out}/by_category")

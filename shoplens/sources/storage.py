@@ -7,6 +7,7 @@ On a cluster every executor must see the same folder, so jobs write below the fo
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import tempfile
 
@@ -34,3 +35,10 @@ def shared_root(spark: SparkSession) -> str:
 def job_path(spark: SparkSession, *parts: str) -> str:
     """A fixed path below the shared folder for a job's output, so a rerun replaces it."""
     return "/".join([shared_root(spark), "shoplens", *parts])
+
+
+def output_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """Where a job over the tables of `data_dir` writes unless told otherwise: a rerun over the same
+    folder replaces the output, a run over another folder leaves it alone."""
+    folder = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return job_path(spark, "outputs", folder, *parts)

@@ -3,8 +3,8 @@
 Exactly-once output:
 - the ingest appends to a Parquet file sink, whose commit log lists the files of every
   finished batch, so a batch replayed after a crash never shows up twice;
-- running reports are aggregates in the state store, and each batch rewrites the report
-  table with the complete current result, which is idempotent when a batch is replayed.
+- running reports are aggregates in the state store, and each batch publishes the complete current
+  result as a new version of the report, so replaying a batch only publishes the same result again.
 
 Repeats are dropped with streaming deduplication: the keys seen so far live in the state
 store, partitioned over the shuffle partitions, so a repeat arriving much later, or after a
@@ -16,6 +16,9 @@ session has not chosen one.
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -56,13 +59,28 @@ def _trigger(writer, once: bool, interval: str):
     return writer.trigger(availableNow=True) if once else writer.trigger(processingTime=interval)
 
 
-def _overwrite_with(path: str):
+def _publish_to(path: str):
+    """Writes each batch's complete report to a folder of its own and then names that folder in the
+    report's list of versions, so a reader never meets a half-written report."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        version = f"{batch_id}-{uuid.uuid4().hex}"
+        batch.write.parquet(f"{path}/versions/{version}")
+        entry = batch.sparkSession.range(1).select(
+            F.lit(version).alias("version"), F.lit(time.time_ns()).alias("published")
+        )
+        entry.coalesce(1).write.mode("append").parquet(f"{path}/published")
 
     return write
 
 
+def read_report(spark: SparkSession, path: str) -> DataFrame:
+    """The report that a streaming job last finished at `path`. It stays readable while the job
+    publishes newer ones; older versions are kept until storage rules expire them."""
+    latest = spark.read.schema("version string, published long").parquet(f"{path}/published")
+    return spark.read.parquet(f"{path}/versions/{latest.agg(F.max_by('version', 'published')).first()[0]}")
+
+
 def start_access_log_ingest(spark: SparkSession, source: str, out_path: str, checkpoint: str,
                             once: bool = True, files_per_batch: int | None = None,
                             interval: str = "1 minute") -> StreamingQuery:
@@ -88,7 +106,7 @@ def start_status_counts(spark: SparkSession, source: str, out_path: str, checkpo
                         interval: str = "1 minute") -> StreamingQuery:
     """Running request counts per (log_date, hour, status) over arriving log lines; every line
     counts, late ones in the hour written on them. The report has one row per day, hour and
-    status, so rewriting it whole each batch stays cheap."""
+    status, so writing it whole each batch stays cheap."""
     _use_rocksdb(spark)
     parsed = parse_lines(read_stream(spark, source, ACCESS_LINE_SCHEMA, files_per_batch))
     counts = (
@@ -98,7 +116,7 @@ def start_status_counts(spark: SparkSession, source: str, out_path: str, checkpo
     )
     writer = (
         counts.writeStream.outputMode("complete")
-        .foreachBatch(_overwrite_with(out_path))
+        .foreachBatch(_publish_to(out_path))
         .option("checkpointLocation", checkpoint)
     )
     return _trigger(writer, once, interval).start()
@@ -128,7 +146,7 @@ def start_price_latest(spark: SparkSession, source: str, out_path: str, checkpoi
     )
     writer = (
         latest.writeStream.outputMode("complete")
-        .foreachBatch(_overwrite_with(out_path))
+        .foreachBatch(_publish_to(out_path))
         .option("checkpointLocation", checkpoint)
     )
     return _trigger(writer, once, interval).start()
@@ -149,7 +167,7 @@ def start_order_revenue(spark: SparkSession, source: str, out_path: str, checkpo
     )
     writer = (
         report.writeStream.outputMode("complete")
-        .foreachBatch(_overwrite_with(out_path))
+        .foreachBatch(_publish_to(out_path))
         .option("checkpointLocation", checkpoint)
     )
     return _trigger(writer, once, interval).start()

@@ -20,7 +20,7 @@ def _split(df, folder, parts):
 
 def _run(start, spark, src, out, ckpt):
     jobs.run_to_end(start(spark, src, out, ckpt, once=True, files_per_batch=1))
-    return spark.read.parquet(out)
+    return jobs.read_report(spark, out)
 
 
 def _rows(df):
@@ -33,9 +33,11 @@ def test_log_ingest_survives_restart(spark, sf001):
     # First arrivals, then a stop; the rest (and every line again, re-shipped) after a restart.
     halves = [F.col("line_no") % 2 == 0, F.col("line_no") % 2 == 1]
     list(_split(lines, src, halves[:1]))
-    _run(jobs.start_access_log_ingest, spark, src, f"{base}/out", f"{base}/ckpt")
+    run = (spark, src, f"{base}/out", f"{base}/ckpt")
+    jobs.run_to_end(jobs.start_access_log_ingest(*run, files_per_batch=1))
     list(_split(lines, src, halves[1:] + [F.lit(True)]))
-    got = _run(jobs.start_access_log_ingest, spark, src, f"{base}/out", f"{base}/ckpt")
+    jobs.run_to_end(jobs.start_access_log_ingest(*run, files_per_batch=1))
+    got = spark.read.parquet(f"{base}/out")
     cols = ["source", "line_no", "line", "ip", "log_date", "hour", "status", "bytes"]
     assert _rows(got.select(*cols)) == _rows(logs.ingest_lines(lines).select(*cols))
 
@@ -75,3 +77,14 @@ def test_price_latest_with_late_corrections(spark, sf001):
         F.max("trade_date").alias("last_date"), F.max_by("close", "trade_date").alias("last_close"),
         F.count(F.lit(1)).alias("trading_days"))
     assert _rows(got.select(*want.columns)) == _rows(want)
+
+
+def test_report_stays_readable_while_the_next_one_is_published(spark, sf001):
+    orders = read_table(spark, sf001, "shop_orders")
+    src, base = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="run-")
+    list(_split(orders, src, [F.col("region") == "Brennmoor"]))
+    first = _run(jobs.start_order_revenue, spark, src, f"{base}/out", f"{base}/ckpt")
+    before = _rows(first)
+    list(_split(orders, src, [F.col("region") != "Brennmoor"]))
+    second = _run(jobs.start_order_revenue, spark, src, f"{base}/out", f"{base}/ckpt")
+    assert _rows(first) == before != _rows(second)
