@@ -79,6 +79,24 @@ def shingle_counts(docs: DataFrame, words: int) -> np.ndarray:
     return table.reshape(-1)
 
 
+def set_name(shingles: np.ndarray) -> list[np.int64]:
+    """Two hashes that name a set of distinct shingles, whatever their order."""
+    return [mixed(x).sum(dtype=np.uint64).astype(np.int64) for x in (shingles, ~shingles)]
+
+
+def named_sets(docs: DataFrame, words: int) -> DataFrame:
+    """Per row of `docs` (`id`, `text`): set size `n` and the two hashes that name the set."""
+
+    def names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = map(np.unique, shingle_hashes(batch.column("text"), words))
+            rows = np.array([(len(x), *set_name(x)) for x in sets], np.int64).reshape(-1, 3)
+            columns = dict(zip(("n", "set_a", "set_b"), map(pa.array, rows.T.copy()), strict=True))
+            yield pa.RecordBatch.from_pydict({"id": batch.column("id"), **columns})
+
+    return docs.select("id", "text").mapInArrow(names, "id long, n long, set_a long, set_b long")
+
+
 def shingle_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Per row of `docs` (`id`, `text`): set size `n`, two hashes that name the set, its prefix in
     rare-first order, and a bitmap in which each shingle flips one bit."""
@@ -92,8 +110,7 @@ def shingle_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
         width = max(BITMAP_BITS, 1 << int(n).bit_length())
         bit = (shingles >> np.uint64(32)) & np.uint64(width - 1)
         flips = np.bincount(bit.astype(np.int64), minlength=width) & 1
-        names = mixed(shingles).sum(dtype=np.uint64), mixed(~shingles).sum(dtype=np.uint64)
-        return n, *(x.astype(np.int64) for x in names), prefix.view(np.int64), np.packbits(flips).tobytes()
+        return n, *set_name(shingles), prefix.view(np.int64), np.packbits(flips).tobytes()
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -240,10 +257,9 @@ def similar_documents(
     words have no shingle and no link; rows without id have no link and no component. Rows that
     repeat an id count as one document that links wherever one of its texts does."""
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text).alias("text"))
-    sets = saved(shingle_sets(docs, words, percent))
     # One document, the smallest id, stands for all with an equal set.
     classes = saved(
-        sets.where("n > 0 AND id IS NOT NULL").groupBy("set_a", "set_b")
+        shingle_sets(docs, words, percent).where("n > 0 AND id IS NOT NULL").groupBy("set_a", "set_b")
         .agg(F.min_by(F.struct("n", "prefix", "bits"), "id").alias("own"), F.min("id").alias("id"))
         .select("set_a", "set_b", "id", "own.*")
     )
@@ -276,7 +292,8 @@ def similar_documents(
     by_set = classes.select("set_a", "set_b", "id").join(found, "id", "left")
     by_set = by_set.select("set_a", "set_b", F.coalesce("grp", "id").alias("grp"))
     same_id = F.when(F.col("id").isNotNull(), F.coalesce("grp", "id"))
-    return sets.join(by_set, ["set_a", "set_b"], "left").select(
+    # Reading the texts again costs less than a second copy of all prefixes and bitmaps.
+    return named_sets(docs, words).join(by_set, ["set_a", "set_b"], "left").select(
         "id", F.col("n").alias("n_shingles"), same_id.alias("component_id")
     )
 
