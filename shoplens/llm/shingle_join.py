@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm.components import connected_components
-from shoplens.llm.membership import likely_members
+from shoplens.llm.membership import likely_members, without_members
 from shoplens.llm.storage import saved
 from shoplens.llm.texts import mixed, shingle_hashes
 from shoplens.sources.tables import read_table
@@ -308,5 +308,5 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """`docs` without near-duplicates: of every group linked at a similarity of 0.8 on five-word
     shingles, the document with the smallest id stays. Rows without id stay."""
     found = similar_documents(docs)
-    gone = found.where("component_id <> id").select(F.col("id").alias("_gone")).distinct()
-    return docs.join(gone, F.col("doc_id") == F.col("_gone"), "left_anti")
+    gone = saved(found.where("component_id <> id").select("id").distinct())
+    return without_members(docs, "doc_id", gone)

@@ -21,6 +21,7 @@ from shoplens.llm import (
     warc,
 )
 from shoplens.llm.components import connected_components
+from shoplens.llm.membership import without_members
 
 
 @pytest.fixture(scope="module")
@@ -108,6 +109,14 @@ def test_similarity_join_of_odd_texts(spark, odd_documents):
     assert shingle_join.keep_one_of_similar(spark, odd_documents, "").count() == 9
 
 
+def test_rows_without_members(spark, odd_documents):
+    gone = spark.createDataFrame([(1,), (9,), (77,)], "id long")
+    left = without_members(odd_documents, "doc_id", gone)
+    assert left.columns == odd_documents.columns
+    assert sorted(r.doc_id or 0 for r in left.collect()) == [0, 2, 3, 4, 5, 6, 7, 8]
+    assert without_members(odd_documents, "doc_id", gone.limit(0)).count() == odd_documents.count()
+
+
 def test_personal_data(spark, odd_documents):
     found = {r.row.doc_id: r for r in pii.with_spans(odd_documents, pii.SpanModel()).collect()}
     assert [s.value for s in found[7].spans] == ["x.y@example.org", "+1 (555) 555-0100"] and not found[8].spans
