@@ -201,3 +201,28 @@ def client_sessions(lines: DataFrame, gap_seconds: int = 1800, bucket_seconds: i
             (F.col("_e") - F.col("_s")).alias("duration_seconds"),
         )
     )
+
+
+#: Method and target of a request of exactly three parts between the first two double quotes.
+_REQUEST = r'^[^"]*+"([^ "]++) ([^ "]++) [^ "]++"'
+
+
+def endpoint_report(lines: DataFrame) -> DataFrame:
+    """Per method and endpoint of the deduplicated lines: requests, distinct clients, errors and bytes.
+    An endpoint is the path without its query and with every number as `#`."""
+    target = F.substring_index(F.regexp_extract("line", _REQUEST, 2), "?", 1)
+    requests = (
+        parse_lines(lines, fields=("ip", "status", "bytes"))
+        .withColumn("method", F.regexp_extract("line", _REQUEST, 1))
+        .withColumn("endpoint", F.regexp_replace(target, "[0-9]+", "#"))
+        .select("source", "line_no", "method", "endpoint", "ip", "status", "bytes")
+        .dropDuplicates(["source", "line_no"])
+    )
+    s = F.col("status")
+    return requests.where("method <> ''").groupBy("method", "endpoint").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_distinct("ip").alias("distinct_ips"),
+        F.count(F.when(s.between(400, 499), 1)).alias("client_errors"),
+        F.count(F.when(s.between(500, 599), 1)).alias("server_errors"),
+        F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("total_bytes"),
+    )

@@ -78,3 +78,16 @@ def review_score_by_product(reviews: DataFrame) -> DataFrame:
         F.avg("score").alias("avg_score"),
         *[F.count(F.when(label == name, 1)).alias(name) for name in ("positive", "neutral", "negative", "unknown")],
     )
+
+
+def review_terms(reviews: DataFrame) -> DataFrame:
+    """Per word of the normalized texts: the reviews that contain it, in all and by sentiment, and the
+    negative share of those with a known sentiment. A word counts once per review."""
+    words = F.array_distinct(F.split(normalize_text("text"), " "))
+    labels = ["positive", "neutral", "negative", "unknown"]
+    terms = reviews.select(F.explode(words).alias("word"), sentiment("score").alias("_label")).where("word <> ''")
+    counts = terms.groupBy("word").agg(
+        F.count(F.lit(1)).alias("reviews"), *[F.count(F.when(F.col("_label") == x, 1)).alias(x) for x in labels]
+    )
+    known = (F.col("reviews") - F.col("unknown")).cast("double")
+    return counts.withColumn("negative_share", F.try_divide(F.col("negative").cast("double"), known))

@@ -396,3 +396,68 @@ def customer_return_profile(orders: DataFrame, returns: DataFrame) -> DataFrame:
         F.col("_spent").cast("double").alias("spent"),
         F.when(F.col("_spent") != 0, total.cast("double") / F.col("_spent").cast("double")).alias("refund_share"),
     )
+
+
+def sales_cube(clean: DataFrame) -> DataFrame:
+    """Revenue, orders and customers for every subset of month, region and category. A dimension that
+    is summed over is NULL and has its flag set, so it differs from the group of orders without
+    category. Distinct orders and customers are counted anew at each level."""
+    dims = {"order_month": "all_months", "region": "all_regions", "category": "all_categories"}
+    flags = [(F.grouping(d) == 1).alias(flag) for d, flag in dims.items()]
+    cube = clean.cube(*dims).agg(
+        *flags,
+        exact_sum("amount").alias("revenue"),
+        F.count_distinct("order_id").alias("orders"),
+        F.count_distinct("customer_id").alias("customers"),
+    )
+    return cube.select(*dims, *dims.values(), "revenue", "orders", "customers")
+
+
+def refund_lag_days(returns: DataFrame, payments: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per category of the returns: how many there are and how long after the order they were paid.
+
+    Orders and payments are reduced to one date per key before they are joined, so an order exported
+    twice never multiplies a return. Negative lags are counted as `impossible` and left out of the
+    mean and the maximum."""
+    ordered = orders.groupBy("order_id", "customer_id").agg(F.min(parse_iso_date("order_date")).alias("_ordered"))
+    paid = payments.groupBy("return_id").agg(F.max(parse_iso_date("refund_date")).alias("_paid"))
+    lag = F.date_diff("_paid", "_ordered")
+    measured = F.when(lag >= 0, lag)
+    return (
+        returns.select("return_id", "order_id", "customer_id", "category")
+        .join(paid, "return_id", "left")
+        .join(ordered, ["order_id", "customer_id"], "left")
+        .groupBy("category")
+        .agg(
+            F.count(F.lit(1)).alias("returns"),
+            F.count(measured).alias("measured"),
+            F.avg(measured).alias("avg_days"),
+            F.max(measured).alias("max_days"),
+            F.count(F.when(lag < 0, 1)).alias("impossible"),
+        )
+    )
+
+
+def customer_master(customers: DataFrame) -> DataFrame:
+    """One record per customer: each value on which all of the customer's cleaned records that have
+    one agree. A value on which they differ is NULL and marks the customer as disputed.
+
+    Least and greatest value tell whether there is one, so no list of records is gathered."""
+    email, city, postcode = F.trim("email"), F.trim("city"), F.col("address.zip")
+    values = {
+        "name": F.col("name"),
+        "email": F.when(email != "", F.lower(email)),
+        "city": F.when(city != "", F.concat(F.upper(F.substring(city, 1, 1)), F.lower(F.substr(city, F.lit(2))))),
+        "age": F.when(F.col("age") > 0, F.col("age")),
+        "zip": F.when(postcode.rlike(r"\A[0-9]{5}\z"), postcode),
+    }
+    clean = customers.select("customer_id", *[v.alias(c) for c, v in values.items()])
+    ends = clean.groupBy("customer_id").agg(
+        *[F.min(c).alias(f"_min_{c}") for c in values], *[F.max(c).alias(f"_max_{c}") for c in values]
+    )
+    agreed = {c: F.col(f"_min_{c}").eqNullSafe(F.col(f"_max_{c}")) for c in values}
+    return ends.select(
+        "customer_id",
+        *[F.when(same, F.col(f"_min_{c}")).alias(c) for c, same in agreed.items()],
+        (~F.least(*agreed.values())).alias("disputed"),
+    )

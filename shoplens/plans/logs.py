@@ -161,3 +161,17 @@ SELECT ip, MIN(ts) AS session_start, MAX(ts) AS session_end, COUNT(*) AS request
        CAST(epoch(MAX(ts)) - epoch(MIN(ts)) AS BIGINT) AS duration_seconds
 FROM r GROUP BY ip, sid
 """
+
+
+def endpoint_report(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Requests, clients, errors and bytes per method and endpoint, written as a table."""
+    return overwrite_table(logs.endpoint_report(_lines(spark, data_dir)), out_path or output_path(spark, data_dir, "endpoint_report"))
+
+
+ENDPOINT_REPORT_SQL = f"""
+WITH r AS (SELECT *, regexp_extract(line, '^[^"]*"([^ "]+) ([^ "]+) [^ "]+"', ['method', 'target']) AS request FROM ({ACCESS_LOG_INGEST_SQL}) i)
+SELECT request.method AS method, regexp_replace(split_part(request.target, '?', 1), '[0-9]+', '#', 'g') AS endpoint,
+       COUNT(*) AS requests, COUNT(DISTINCT ip) AS distinct_ips, COUNT(*) FILTER (status BETWEEN 400 AND 499) AS client_errors,
+       COUNT(*) FILTER (status BETWEEN 500 AND 599) AS server_errors, CAST(COALESCE(SUM(bytes), 0) AS BIGINT) AS total_bytes
+FROM r WHERE request.method <> '' GROUP BY ALL
+"""

@@ -124,3 +124,17 @@ SELECT review_id, product_id, category, {_NORM} AS normalized_text,
        {_SENT} AS sentiment, amount_zscore
 FROM ({_ZSCORE}) z
 """
+
+
+def review_terms(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Words of the reviews with their counts by sentiment, written as a table."""
+    return overwrite_table(reviews.review_terms(_reviews(spark, data_dir)), out_path or output_path(spark, data_dir, "review_terms"))
+
+
+REVIEW_TERMS_SQL = f"""
+WITH w AS (SELECT unnest(list_distinct(string_split({_NORM}, ' '))) AS word, {_SENT} AS label FROM product_reviews)
+SELECT word, COUNT(*) AS reviews, COUNT(*) FILTER (label = 'positive') AS positive, COUNT(*) FILTER (label = 'neutral') AS neutral,
+       COUNT(*) FILTER (label = 'negative') AS negative, COUNT(*) FILTER (label = 'unknown') AS unknown,
+       CAST(COUNT(*) FILTER (label = 'negative') AS DOUBLE) / NULLIF(COUNT(*) FILTER (label <> 'unknown'), 0) AS negative_share
+FROM w WHERE word <> '' GROUP BY word
+"""

@@ -430,3 +430,68 @@ SELECT s.customer_id, COALESCE(c.n, 0) AS orders, COALESCE(c.refunded, 0) AS ref
        CASE WHEN s.spent <> 0 THEN CAST(COALESCE(c.refund_total, 0) AS DOUBLE) / CAST(s.spent AS DOUBLE) END AS refund_share
 FROM s LEFT JOIN c ON s.customer_id = c.customer_id
 """
+
+
+def sales_cube(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Revenue, orders and customers by month, region and category with every subtotal, as a table."""
+    clean, _ = split_orders(_orders(spark, data_dir))
+    return overwrite_table(sales.sales_cube(clean), out_path or output_path(spark, data_dir, "sales_cube"))
+
+
+def refund_lag_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from order to paid refund per category of the returns."""
+    returns, payments = (read_table(spark, data_dir, t) for t in ("order_returns", "refund_payments"))
+    return sales.refund_lag_days(returns, payments, _orders(spark, data_dir))
+
+
+def customer_master(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """One clean record per customer, written to `<out>/master`; all records of customers whose records
+    contradict each other go to `<out>/review`."""
+    out = out_path or output_path(spark, data_dir, "customer_master")
+    customers = read_table(spark, data_dir, "shop_customers")
+    master = overwrite_table(sales.customer_master(customers), f"{out}/master")
+    overwrite_table(customers.join(master.where("disputed"), "customer_id", "left_semi"), f"{out}/review")
+    return master
+
+
+_CLEAN_ORDERS = """
+SELECT DISTINCT * REPLACE (CAST(try_strptime(order_date, '%Y-%m-%d') AS DATE) AS order_date),
+       strftime(try_strptime(order_date, '%Y-%m-%d'), '%Y-%m') AS order_month
+FROM shop_orders
+WHERE order_id IS NOT NULL AND amount >= 0 AND regexp_full_match(order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+      AND try_strptime(order_date, '%Y-%m-%d') IS NOT NULL
+"""
+
+SALES_CUBE_SQL = f"""
+SELECT order_month, region, category, GROUPING(order_month) = 1 AS all_months, GROUPING(region) = 1 AS all_regions,
+       GROUPING(category) = 1 AS all_categories, CAST(SUM(CAST(amount AS DECIMAL(18,2))) AS DOUBLE) AS revenue,
+       COUNT(DISTINCT order_id) AS orders, COUNT(DISTINCT customer_id) AS customers
+FROM ({_CLEAN_ORDERS}) o GROUP BY CUBE (order_month, region, category)
+"""
+
+REFUND_LAG_DAYS_SQL = """
+WITH o AS (SELECT order_id, customer_id, MIN(CAST(try_strptime(order_date, '%Y-%m-%d') AS DATE)) AS ordered FROM shop_orders
+           WHERE regexp_full_match(order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') GROUP BY order_id, customer_id),
+     p AS (SELECT DISTINCT return_id, CAST(try_strptime(refund_date, '%Y-%m-%d') AS DATE) AS paid FROM refund_payments
+           WHERE regexp_full_match(refund_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')),
+     l AS (SELECT r.category, paid - ordered AS lag FROM order_returns r LEFT JOIN p USING (return_id)
+           LEFT JOIN o ON o.order_id = r.order_id AND o.customer_id = r.customer_id)
+SELECT category, COUNT(*) AS returns, COUNT(*) FILTER (lag >= 0) AS measured, AVG(lag) FILTER (lag >= 0) AS avg_days,
+       MAX(lag) FILTER (lag >= 0) AS max_days, COUNT(*) FILTER (lag < 0) AS impossible
+FROM l GROUP BY category
+"""
+
+CUSTOMER_MASTER_SQL = """
+WITH c AS (SELECT customer_id, name, NULLIF(lower(trim(email, ' ')), '') AS email,
+                  NULLIF(upper(substr(trim(city, ' '), 1, 1)) || lower(substr(trim(city, ' '), 2)), '') AS city,
+                  CASE WHEN age > 0 THEN age END AS age,
+                  CASE WHEN regexp_full_match(address.zip, '[0-9]{5}') THEN address.zip END AS zip FROM shop_customers),
+     n AS (SELECT customer_id, list(DISTINCT name) FILTER (name IS NOT NULL) AS a, list(DISTINCT email) FILTER (email IS NOT NULL) AS b,
+                  list(DISTINCT city) FILTER (city IS NOT NULL) AS c, list(DISTINCT age) FILTER (age IS NOT NULL) AS d,
+                  list(DISTINCT zip) FILTER (zip IS NOT NULL) AS e FROM c GROUP BY customer_id)
+SELECT customer_id, CASE WHEN len(a) = 1 THEN a[1] END AS name, CASE WHEN len(b) = 1 THEN b[1] END AS email,
+       CASE WHEN len(c) = 1 THEN c[1] END AS city, CASE WHEN len(d) = 1 THEN d[1] END AS age,
+       CASE WHEN len(e) = 1 THEN e[1] END AS zip,
+       greatest(coalesce(len(a), 0), coalesce(len(b), 0), coalesce(len(c), 0), coalesce(len(d), 0), coalesce(len(e), 0)) > 1 AS disputed
+FROM n
+"""

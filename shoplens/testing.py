@@ -11,7 +11,7 @@ from collections import Counter
 
 TABLES = [
     "access_lines", "shop_orders", "order_returns", "shop_customers", "product_catalog",
-    "category_info", "price_bars", "product_reviews", "account_txns",
+    "category_info", "price_bars", "product_reviews", "account_txns", "refund_payments",
 ]
 
 

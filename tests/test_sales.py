@@ -116,3 +116,14 @@ def test_empty_orders(spark):
     assert sales.category_revenue(empty).count() == 0
     assert sales.order_gaps(empty).count() == 0
     assert sales.monthly_growth(empty).count() == 0
+
+
+def test_customer_master_keeps_only_agreed_values(spark):
+    # Made-up customer records.
+    rows = [("C1", "Ann", " A@x.org", "oslo", 0, ("s", "01234")), ("C1", "Ann", "a@X.org ", " OSLO", 41, ("t", "012345")),
+            ("C2", "Bo", None, "Rome", 5, None), ("C2", "Bo", "", "Pisa", None, None)]
+    schema = "customer_id string, name string, email string, city string, age bigint, address struct<street: string, zip: string>"
+    got = sales.customer_master(spark.createDataFrame(rows, schema)).orderBy("customer_id").collect()
+    assert [tuple(r) for r in got] == [
+        ("C1", "Ann", "a@x.org", "Oslo", 41, "01234", False), ("C2", "Bo", None, None, 5, None, True),
+    ]
