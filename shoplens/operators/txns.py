@@ -74,3 +74,29 @@ def group_report(df: DataFrame, report: str, by: str) -> DataFrame:
     return df.groupBy(by).agg(F.count(F.lit(1)).alias("tx_count"), exact_sum("amount").alias("total_amount")).select(
         F.lit(report).alias("report"), F.col(by).cast("string").alias("group_value"), "tx_count", "total_amount"
     )
+
+
+def average_daily_balance(clean: DataFrame) -> DataFrame:
+    """Per account and month, from its first transaction to the latest month of all: mean balance over
+    the calendar days, closing balance and days below zero.
+
+    A balance holds until the account's next transaction or month, so the window runs over one row per
+    day with transactions and month, which the calendar bounds, however many rows an account has."""
+    last = clean.select(F.last_day(F.max("tx_date"))).scalar()
+    daily = clean.groupBy("account_id", "tx_date").agg(F.sum(as_money("amount")).alias("_total"))
+    first = daily.groupBy("account_id").agg(F.trunc(F.min("tx_date"), "month").alias("_first"))
+    starts = F.explode(F.sequence(F.col("_first"), last, F.expr("INTERVAL 1 MONTH")))
+    months = first.select("account_id", starts.alias("tx_date"), F.lit(0).cast("decimal(28,2)").alias("_total"))
+    steps = daily.unionByName(months).groupBy("account_id", "tx_date").agg(F.sum("_total").alias("_total"))
+    by_date = Window.partitionBy("account_id").orderBy("tx_date")
+    until = F.coalesce(F.lead("tx_date").over(by_date), F.date_add(F.last_day("tx_date"), 1))
+    held = steps.select(
+        "account_id", "tx_date", month_text("tx_date").alias("month"),
+        F.sum("_total").over(by_date).cast("decimal(28,2)").alias("_balance"),
+        F.date_diff(until, "tx_date").alias("_days"),
+    )
+    return held.groupBy("account_id", "month").agg(
+        (F.sum(F.col("_balance") * F.col("_days")).cast("double") / F.sum("_days")).alias("avg_balance"),
+        F.max_by("_balance", "tx_date").cast("double").alias("closing_balance"),
+        F.sum(F.when(F.col("_balance") < 0, F.col("_days")).otherwise(0)).cast("int").alias("overdrawn_days"),
+    )

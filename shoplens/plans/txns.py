@@ -122,3 +122,22 @@ SELECT *, amount * 1.0 AS iter_1, amount * 2.0 AS iter_2, amount * 3.0 AS iter_3
 FROM account_txns
 """
 
+
+def average_daily_balance(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Mean and closing balance and overdrawn days per account and month, written as a table."""
+    clean, _ = txns.split_txns(_txns(spark, data_dir))
+    out = out_path or output_path(spark, data_dir, "average_daily_balance")
+    return overwrite_table(txns.average_daily_balance(clean), out)
+
+
+AVERAGE_DAILY_BALANCE_SQL = f"""
+WITH c AS ({_CLEAN}),
+     e AS (SELECT last_day(MAX(tx_date)) AS last FROM c),
+     f AS (SELECT account_id, date_trunc('month', MIN(tx_date)) AS first FROM c GROUP BY account_id),
+     d AS (SELECT account_id, CAST(unnest(generate_series(CAST(first AS TIMESTAMP), CAST(last AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS day FROM f, e),
+     t AS (SELECT account_id, tx_date AS day, SUM(CAST(amount AS DECIMAL(18,2))) AS total FROM c GROUP BY account_id, tx_date),
+     b AS (SELECT account_id, day, SUM(COALESCE(total, 0)) OVER (PARTITION BY account_id ORDER BY day) AS balance FROM d LEFT JOIN t USING (account_id, day))
+SELECT account_id, strftime(day, '%Y-%m') AS month, CAST(SUM(balance) AS DOUBLE) / COUNT(*) AS avg_balance,
+       CAST(arg_max(balance, day) AS DOUBLE) AS closing_balance, COUNT(*) FILTER (balance < 0) AS overdrawn_days
+FROM b GROUP BY ALL
+"""
