@@ -216,8 +216,23 @@ def test_language_model(spark, odd_documents):
     row = next(r for r in scored if r.row.doc_id == 7)
     tokens = ["mail", "x.y@example.org", "or", "+1", "(555)", "555-0100", "now", None]
     assert row.base_score == pytest.approx(sum(math.log10(counts[t] + 0.1) - total for t in tokens))
-    table = bilinear_lm.fit_vectors(np.random.default_rng(1).integers(0, 4, (64, 64, 64)))
-    assert (10**table).sum(-1) == pytest.approx(1)
+
+
+def test_word_probabilities_sum_to_one():
+    draw = np.random.default_rng(1)
+    trainer = bilinear_lm.Trainer(bilinear_lm.new_model(draw.integers(0, 1000, 300))[0], 1)
+    trainer.learn(*draw.integers(0, 300, (3, 50_000)))
+    for a, b in draw.integers(0, 300, (20, 2)):
+        logs = trainer.model.logs(np.full(300, a), np.full(300, b), np.arange(300))
+        assert (10**logs).sum() == pytest.approx(1, abs=1e-4)
+
+
+def test_every_frequent_word_is_predicted_from_its_context(spark):
+    # Made-up texts of 150 word pairs, all equally frequent.
+    pairs = F.transform(F.sequence(F.lit(1), F.lit(10)), lambda i: F.pmod(F.xxhash64("id", i), F.lit(150)))
+    texts = spark.range(0, 20_000, 1, 1).select("id", F.array_join(F.transform(pairs, lambda k: F.concat(F.lit("a"), k, F.lit(" b"), k)), " ").alias("text"))
+    own, base = bilinear_lm.score_texts(texts, F.lit(True)).agg(F.sum("score"), F.sum("base_score")).first()
+    assert own > 0.7 * base
 
 
 def test_language_model_beats_word_frequencies(spark, root):
