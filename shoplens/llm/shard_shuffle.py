@@ -20,12 +20,33 @@ from pyspark.sql import functions as F
 from shoplens.sources.tables import read_table
 
 _POSITION_BITS = 33
+#: numpy's own draw needs fewer rows than this.
+_NUMPY_ROWS = 10**9
 
 
 def shard_sizes(rows: int, shards: int) -> np.ndarray:
     return rows // shards + (np.arange(shards) < rows % shards)
 
 
+def draw_rows(room: np.ndarray, rows: int, draw: np.random.Generator) -> np.ndarray:
+    """How many of `rows` rows come from each group when they are drawn without replacement from groups
+    of `room` rows.
+
+    In a large table every row is first taken or left with the same chance. As many taken or left rows as
+    that missed the number by then change sides, all with equal chance, so each choice of `rows` rows stays
+    equally likely. The miss is about the root of the table's size."""
+    total = int(room.sum())
+    if total < _NUMPY_ROWS:
+        return draw.multivariate_hypergeometric(room, rows, method="marginals")
+    taken = draw.binomial(room, rows / total)
+    missing = rows - int(taken.sum())
+    if missing == 0:
+        return taken
+    ends = np.cumsum(room - taken if missing > 0 else taken)
+    moved = np.searchsorted(ends, draw.choice(int(ends[-1]), abs(missing), replace=False, shuffle=False), "right")
+    return taken + np.sign(missing) * np.bincount(moved, minlength=len(room))
+
+
 def rows_to_shards(counts: np.ndarray, shards: int, partition: int, seed: int) -> np.ndarray:
     """How many rows of a partition go to each shard, given the row counts of all partitions."""
     ends = np.cumsum([0, *counts])
@@ -33,7 +54,7 @@ def rows_to_shards(counts: np.ndarray, shards: int, partition: int, seed: int) -
     while high - low > 1:
         middle = (low + high) // 2
         draw = np.random.default_rng([seed, low, high])
-        left = draw.multivariate_hypergeometric(room, int(ends[middle] - ends[low]), method="marginals")
+        left = draw_rows(room, int(ends[middle] - ends[low]), draw)
         low, high, room = (low, middle, left) if partition < middle else (middle, high, room - left)
     return room
 

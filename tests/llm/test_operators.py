@@ -178,6 +178,20 @@ def test_shards(spark, odd_documents):
     assert drawn.sum(1).tolist() == counts.tolist() and drawn.sum(0).tolist() == [7, 6, 6, 6]
 
 
+def test_shards_of_billions_of_rows(monkeypatch):
+    counts = np.array([2_500_000_000, 0, 7, 1_500_000_000, 90_000_000_000])
+    drawn = np.stack([shard_shuffle.rows_to_shards(counts, 40, p, 1) for p in range(5)])
+    assert (drawn >= 0).all() and drawn.sum(1).tolist() == counts.tolist()
+    assert drawn.sum(0).tolist() == shard_shuffle.shard_sizes(int(counts.sum()), 40).tolist()
+    draw = np.random.default_rng(1)
+    room = np.array([3_000_000_000, 1_000_000_000])
+    first = [shard_shuffle.draw_rows(room, 2_000_000_000, draw)[0] for _ in range(500)]
+    assert np.std(first) == pytest.approx(math.sqrt(2e9 * 0.75 * 0.25 * 0.5), rel=0.12)
+    monkeypatch.setattr(shard_shuffle, "_NUMPY_ROWS", 1)
+    few = collections.Counter(int(shard_shuffle.draw_rows(np.array([3, 2]), 2, draw)[0]) for _ in range(20_000))
+    assert [few[k] / 20_000 for k in range(3)] == pytest.approx([0.1, 0.6, 0.3], abs=0.015)
+
+
 def test_archives(spark, root):
     pages = [(1, "http://a/ü b", "same"), (2, None, "same"), (3, "http://c", None), (4, "http://d", ""), (5, "x", "é\r\n\r\nWARC/1.1")]
     spark.createDataFrame(pages, "page_id long, url string, html string").write.mode("overwrite").parquet(
