@@ -26,6 +26,12 @@ SYMBOLS = 64
 #: Training texts per language; a language with fewer gives all it has.
 TEXTS_PER_LANGUAGE = 2000
 UNDETERMINED = "und"
+#: A text is in no learned language if its bytes cost so many times the median of labelled texts.
+FAR_ABOVE = 3.0
+#: Share of the labelled texts that may cost too much; the limit rises until they are no more.
+REJECTED = 0.001
+#: Bytes that a text may cost beyond its own, because a few bytes tell little.
+SPARE_BYTES = 16
 
 
 @dataclass(frozen=True)
@@ -90,7 +96,10 @@ def fit_languages(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGU
         own = (runs["lang"] == lang).to_numpy()
         counts = np.bincount(code[own], n[own], SYMBOLS**3)
         tables.append(code_lengths(counts.reshape(SYMBOLS, SYMBOLS, SYMBOLS)))
-    return LanguageModel(languages, classes, np.stack(tables, axis=1).astype(np.float32))
+    bits = np.stack(tables, axis=1)
+    # A byte of the common class also costs its choice within the class, the same in every language.
+    bits[SYMBOLS - 1 :: SYMBOLS] += np.log2(257 - SYMBOLS)
+    return LanguageModel(languages, classes, bits.astype(np.float32))
 
 
 def text_bits(model: LanguageModel, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -118,23 +127,24 @@ def text_bits(model: LanguageModel, data: np.ndarray, offsets: np.ndarray) -> np
 
 
 def predicted_language(model: LanguageModel, text: Column) -> Column:
-    """Struct of `lang` and `score` for a text column. The score is the probability of the
-    language given the text when all languages are equally likely beforehand.
+    """Struct of `lang`, `score` and `bits` for a text column. The score is the probability of the
+    language given the text when all languages are equally likely beforehand; `bits` is the code length of
+    the text in that language.
 
     A null text, an empty one and one without any letter are `und` with score 0, as is every text
     under a model that knows no language."""
     shared = SparkSession.getActiveSession().sparkContext.broadcast(model)
 
-    @F.arrow_udf("struct<lang: string, score: double>")
+    @F.arrow_udf("struct<lang: string, score: double, bits: double>")
     def predict(texts: pa.Array) -> pa.Array:
         known = shared.value
         bits = text_bits(known, *flat_utf8(texts))
         best = bits.argmin(1)
         score = 1 / np.exp2(np.minimum(bits.min(1, keepdims=True) - bits, 0)).sum(1)
         names = pa.array(known.languages, pa.string()).take(pa.array(best))
-        return pa.StructArray.from_arrays([names, pa.array(score)], names=["lang", "score"])
+        return pa.StructArray.from_arrays([names, pa.array(score), pa.array(bits.min(1))], names=["lang", "score", "bits"])
 
-    unknown = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
+    unknown = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"), F.lit(0.0).alias("bits"))
     if not model.languages:
         return unknown
     has_letter = F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
@@ -155,8 +165,24 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
 
 
+def most_bits(model: LanguageModel, labelled: DataFrame) -> float:
+    """Bits per byte that a text in a learned language costs at most, from labelled texts that did not
+    teach the model. Without any there is no limit."""
+    texts = labelled.where("lang IS NOT NULL AND length(text) > 0")
+    each = predicted_language(model, F.col("text"))["bits"] / (F.octet_length("text") + SPARE_BYTES)
+    median, highest = texts.select(each.alias("bits")).where("bits > 0").agg(
+        F.percentile_approx("bits", 0.5), F.percentile_approx("bits", 1 - REJECTED, 100_000)
+    ).first()
+    return float("inf") if median is None else max(FAR_ABOVE * median, highest)
+
+
 def keep_identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents with a recognisable language; those that are `und` go. Learns from the labelled
-    documents themselves. Columns are unchanged."""
+    """Documents in a language that the labelled documents teach. Those that are `und` go, and so do
+    texts in other languages and encoded or random text, whose code length is far above that of
+    labelled documents. Columns are unchanged."""
     model = fit_languages(docs.where(~_held_out()))
-    return docs.where(predicted_language(model, F.col("text"))["lang"] != UNDETERMINED)
+    limit = most_bits(model, docs.where(_held_out()))
+    found = predicted_language(model, F.col("text"))
+    allowed = limit * (F.octet_length("text") + SPARE_BYTES)
+    kept = docs.select(F.struct("*").alias("row"), found.alias("found"), allowed.alias("allowed"))
+    return kept.where((F.col("found.lang") != UNDETERMINED) & (F.col("found.bits") <= F.col("allowed"))).select("row.*")

@@ -1,3 +1,4 @@
+import base64
 import collections
 import gzip
 import io
@@ -46,6 +47,17 @@ def test_language_of_odd_texts(spark, odd_documents):
     assert odd_documents.select(language_id.predicted_language(empty, F.col("text"))["lang"]).distinct().first()[0] == "und"
 
 
+def test_texts_in_no_learned_language_go(spark, root):
+    docs = spark.read.parquet(f"{root}/sf0.01/documents.parquet")
+    # Made-up texts: a language that no document is in, and random bytes in two encodings.
+    noise = np.random.default_rng(1).bytes(300)
+    foreign = ["Сегодня хорошая погода, и мы идём гулять в парк вместе с друзьями.", base64.b64encode(noise).decode(), noise.hex()]
+    rows = spark.createDataFrame([(-i, text) for i, text in enumerate(foreign, 1)], "doc_id long, text string")
+    kept = language_id.keep_identified(spark, docs.unionByName(rows, allowMissingColumns=True), "")
+    assert kept.columns == docs.columns
+    assert kept.where("doc_id < 0").count() == 0 and kept.count() == docs.count()
+
+
 def test_code_length_is_independent_of_batching():
     rng = np.random.default_rng(1)
     counts = rng.integers(0, 3, (64, 64, 64))
