@@ -17,7 +17,8 @@ SLICE_BYTES = 1 << 20
 IS_GAP = np.zeros(256, bool)
 IS_GAP[[0x20, *range(0x09, 0x0E)]] = True
 
-_BYTE_VALUES = np.random.default_rng(20).integers(0, 2**64, 256, np.uint64)
+_OWN_VALUES = np.random.default_rng(20).integers(0, 2**64, 256, np.uint64)
+_BYTE_VALUES = _OWN_VALUES.copy()
 _BYTE_VALUES[65:91] = _BYTE_VALUES[97:123]  # A-Z hash as a-z
 _BASE = 0x9E3779B97F4A7C13
 _MIX = np.uint64(0xD6E8FEB86659FD93)
@@ -57,13 +58,14 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of every word with A-Z in lower case, in text order, and per text the
-    number of its first word plus the total."""
+def word_hashes(data: np.ndarray, offsets: np.ndarray, exact: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word with A-Z in lower case (as written, if `exact`), in text order, and
+    per text the number of its first word plus the total."""
     if len(data) == 0:
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
     starts, ends = word_bounds(data, offsets)
     hashes = np.empty(len(starts), np.uint64)
+    values = _OWN_VALUES if exact else _BYTE_VALUES
     first = 0
     power = inverse = np.zeros(0, np.uint64)
     while first < len(starts):
@@ -73,7 +75,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
         if len(power) < size:
             power, inverse = _powers(_BASE, size), _powers(pow(_BASE, -1, 2**64), size)
         sums = np.zeros(size + 1, np.uint64)
-        np.cumsum(_BYTE_VALUES[data[begin : begin + size]] * power[:size], out=sums[1:])
+        np.cumsum(values[data[begin : begin + size]] * power[:size], out=sums[1:])
         low, high = starts[first:last] - begin, ends[first:last] - begin
         hashes[first:last] = mixed((sums[high] - sums[low]) * inverse[low])
         first = last
