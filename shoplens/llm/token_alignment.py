@@ -171,14 +171,19 @@ def aligned_tokens(docs: DataFrame, byte_file: str, piece_file: str, text: str =
     with open(byte_file, encoding="utf-8") as one, open(piece_file, "rb") as other:
         files = context.broadcast((one.read(), other.read()))
 
-    @F.arrow_udf(f"struct<n_a: long, n_b: long, groups: string, links: {_PAIRS}>")
-    def align(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    rows = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"))
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizers = ByteTokens(files.value[0]), PieceTokens(files.value[1])
         for batch in batches:
-            parts = [_aligned(part, *tokenizers) for part in slices(batch, SLICE_BYTES)]
-            yield pa.concat_arrays(parts) if parts else _aligned(batch, *tokenizers)
-
-    return docs.select(F.struct("*").alias("row"), align(F.col(text)).alias("found")).select("row", "found.*")
+            begin = 0
+            for part in slices(batch.column("text"), SLICE_BYTES):
+                found = _aligned(part, *tokenizers)
+                row = batch.column("row").slice(begin, len(part))
+                yield pa.RecordBatch.from_arrays([row, *found.flatten()], ["row", "n_a", "n_b", "groups", "links"])
+                begin += len(part)
+
+    return rows.mapInArrow(align, f"row {rows.schema['row'].dataType.simpleString()}, n_a long, n_b long, groups string, links {_PAIRS}")
 
 
 def pair_counts(links: DataFrame) -> DataFrame:
