@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shoplens.llm.bpe import byte_letters
 from shoplens.llm.storage import saved
@@ -183,7 +184,8 @@ def aligned_tokens(docs: DataFrame, byte_file: str, piece_file: str, text: str =
                 yield pa.RecordBatch.from_arrays([row, *found.flatten()], ["row", "n_a", "n_b", "groups", "links"])
                 begin += len(part)
 
-    return rows.mapInArrow(align, f"row {rows.schema['row'].dataType.simpleString()}, n_a long, n_b long, groups string, links {_PAIRS}")
+    added = StructType.fromDDL(f"n_a long, n_b long, groups string, links {_PAIRS}")
+    return rows.mapInArrow(align, StructType([rows.schema["row"], *added]))
 
 
 def pair_counts(links: DataFrame) -> DataFrame:
