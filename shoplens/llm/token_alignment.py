@@ -33,6 +33,8 @@ PIECE = 512
 FREQUENT = 1 << 20
 #: Bytes of text tokenized at once; a longer text is a slice of its own.
 SLICE_BYTES = 1 << 20
+#: Links scored at once.
+SLICE_LINKS = 1 << 19
 #: How byte-level vocabularies split a text before merging.
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _PAIRS = "array<struct<a: int, b: int>>"
@@ -208,8 +210,7 @@ def link_scores(rows: DataFrame) -> DataFrame:
     columns = code[order], frequent["n"].to_numpy(np.int64)[order], frequent["best"].to_numpy(np.int64)[order]
     table = rows.sparkSession.sparkContext.broadcast(tuple(np.concatenate([x, [last]]) for x, last in zip(columns, (-1, 0, 0), strict=True)))
 
-    @F.arrow_udf(f"struct<n_best: long, count_sum: long, rare: {_PAIRS}>")
-    def score(links: pa.Array) -> pa.Array:
+    def part_scores(links: pa.Array) -> pa.Array:
         codes, counts, best = table.value
         sizes = np.diff(links.offsets.to_numpy())
         pairs = links.flatten()
@@ -226,6 +227,13 @@ def link_scores(rows: DataFrame) -> DataFrame:
         sums = [pa.array(per_text(np.where(known, x[place], 0))) for x in (best, counts)]
         return pa.StructArray.from_arrays([*sums, rare], names=["n_best", "count_sum", "rare"])
 
+    @F.arrow_udf(f"struct<n_best: long, count_sum: long, rare: {_PAIRS}>")
+    def score(links: pa.Array) -> pa.Array:
+        ends = links.offsets.to_numpy()
+        cuts = np.unique(np.searchsorted(ends, np.arange(ends[0], ends[-1] + SLICE_LINKS, SLICE_LINKS)).clip(max=len(links)))
+        parts = [part_scores(links.slice(a, b - a)) for a, b in zip([0, *cuts], [*cuts, len(links)], strict=True) if b > a]
+        return pa.concat_arrays(parts or [part_scores(links)])
+
     others = [c for c in rows.columns if c != "links"]
     scored = saved(rows.select(*others, score("links").alias("own")).select(*others, "own.*"))
     rare = scored.select("id", F.explode("rare").alias("link")).select("id", "link.*").join(counts, ["a", "b"])
