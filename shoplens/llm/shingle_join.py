@@ -11,13 +11,14 @@ every such link without comparing all documents:
    compared: every differing bit is a shingle that one set lacks, which bounds the overlap from
    above. Pairs that could link are followed breadth first, so a tile names a spanning forest and
    not all pairs of a group.
-3. Named pairs are decided exactly by intersecting the sorted sets. Where one fails, the pairs of
-   its tiles that lie in different groups so far are decided as well, so no link is lost.
+3. Documents connected by such pairs form a cluster, and every link lies inside one. The sorted sets
+   of a cluster are brought together once, in blocks of bounded size, and intersected there. Again
+   only a spanning forest of the true links leaves a block.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -40,6 +41,9 @@ BITMAP_BITS = 512
 BLOCK_ROWS = 4000
 #: Rows of tiles that are compared in one call, on average.
 CALL_ROWS = 20000
+#: Shingles of one block of a cluster, and of the blocks that are intersected in one call, on average.
+BLOCK_SHINGLES = 1 << 20
+CALL_SHINGLES = 1 << 21
 
 _SETS = "id long, n long, set_a long, set_b long, prefix array<long>, bits binary"
 
@@ -84,6 +88,13 @@ def set_name(shingles: np.ndarray) -> list[np.int64]:
     return [mixed(x).sum(dtype=np.uint64).astype(np.int64) for x in (shingles, ~shingles)]
 
 
+def set_bitmap(shingles: np.ndarray) -> bytes:
+    """A bitmap in which every shingle of a set flips one bit."""
+    width = max(BITMAP_BITS, 1 << len(shingles).bit_length())
+    bit = (shingles >> np.uint64(32)) & np.uint64(width - 1)
+    return np.packbits(np.bincount(bit.astype(np.int64), minlength=width) & 1).tobytes()
+
+
 def named_sets(docs: DataFrame, words: int) -> DataFrame:
     """Per row of `docs` (`id`, `text`): set size `n` and the two hashes that name the set."""
 
@@ -107,10 +118,7 @@ def shingle_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
         n = len(shingles)
         rare_first = np.argsort(counts.value[shingles & np.uint64(COUNTERS - 1)], kind="stable")
         prefix = shingles[rare_first[: n - least_overlap(n, percent) + 1 if n else 0]]
-        width = max(BITMAP_BITS, 1 << int(n).bit_length())
-        bit = (shingles >> np.uint64(32)) & np.uint64(width - 1)
-        flips = np.bincount(bit.astype(np.int64), minlength=width) & 1
-        return n, *set_name(shingles), prefix.view(np.int64), np.packbits(flips).tobytes()
+        return n, *set_name(shingles), prefix.view(np.int64), set_bitmap(shingles)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -138,38 +146,62 @@ def folded_bitmaps(bits: list[bytes]) -> np.ndarray:
     return np.stack(rows)
 
 
-def possible_links(
-    sizes: np.ndarray, bitmaps: np.ndarray, percent: int, groups: np.ndarray | None = None
-) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of sets that the bitmaps don't rule out: a spanning forest of them or, if `groups` are
-    given, all those between different groups."""
-    left, queue = np.arange(len(sizes)), []
-    firsts, seconds = [], []
+def spanning_forest(size: int, near: Callable[[int, np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs that connect all of `size` items which `near` connects; near(item, others) tells which of
+    the others are linked with it."""
+    left, queue = np.arange(size), []
+    firsts, seconds = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     while len(left):
         if not queue:
             queue, left = [left[0]], left[1:]
         pivot = queue.pop()
-        differing = np.bitwise_count(bitmaps[left] ^ bitmaps[pivot]).sum(1, dtype=np.int64)
-        near = could_link(sizes[left], sizes[pivot], differing, percent)
-        if groups is not None:
-            near &= groups[left] != groups[pivot]
-        seconds.append(left[near])
+        linked = near(pivot, left)
+        seconds.append(left[linked])
         firsts.append(np.full(len(seconds[-1]), pivot))
-        if groups is None:
-            queue.extend(seconds[-1])
-            left = left[~near]
+        queue.extend(seconds[-1])
+        left = left[~linked]
     return np.concatenate(firsts), np.concatenate(seconds)
 
 
-def tile_pairs(members: DataFrame, percent: int, across: bool = False) -> DataFrame:
-    """Possible links (`shingle`, `a`, `b`) among documents that share a prefix shingle.
+def possible_links(sizes: np.ndarray, bitmaps: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """A spanning forest of the pairs of sets that the bitmaps don't rule out."""
+
+    def near(pivot: int, others: np.ndarray) -> np.ndarray:
+        differing = np.bitwise_count(bitmaps[others] ^ bitmaps[pivot]).sum(1, dtype=np.int64)
+        return could_link(sizes[others], sizes[pivot], differing, percent)
+
+    return spanning_forest(len(sizes), near)
+
+
+def true_links(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """A spanning forest of the pairs of sorted sets that reach the threshold."""
+    sizes = np.array(list(map(len, sets)), np.int64)
+    bitmaps = folded_bitmaps([set_bitmap(x) for x in sets])
+
+    def near(pivot: int, others: np.ndarray) -> np.ndarray:
+        differing = np.bitwise_count(bitmaps[others] ^ bitmaps[pivot]).sum(1, dtype=np.int64)
+        linked = could_link(sizes[others], sizes[pivot], differing, percent)
+        own = sets[pivot]
+        for part in np.array_split(np.flatnonzero(linked), 1 + sizes[others[linked]].sum() // BLOCK_SHINGLES):
+            if len(part):
+                shingles = np.concatenate([sets[k] for k in others[part]])
+                begins = np.cumsum(sizes[others[part]]) - sizes[others[part]]
+                found = own[np.minimum(np.searchsorted(own, shingles), len(own) - 1)] == shingles
+                common = np.add.reduceat(found, begins, dtype=np.int64)
+                both = sizes[others[part]] + sizes[pivot]
+                linked[part] = could_link(sizes[others[part]], sizes[pivot], both - 2 * common, percent)
+        return linked
 
-    `members` has `id`, `n`, `bits`, `shingle`, how many `holders` the shingle has, the `first` of
-    them and, for pairs `across` groups only, the group `grp`. A row is in the tile of its own size band and in that of
-    the band below; a shingle with more than BLOCK_ROWS holders is split into blocks, with a tile
-    for every two blocks. Tiles are compared one by one, some thousand rows of them in a call. Those
-    whose shingles have the same first holder, as in a group of copies, share a call, which names a
-    pair across groups only once."""
+    return spanning_forest(len(sets), near)
+
+
+def tile_pairs(members: DataFrame, percent: int) -> DataFrame:
+    """Possible links (`a`, `b`) among documents that share a prefix shingle.
+
+    `members` has `id`, `n`, `bits`, `shingle` and how many `holders` the shingle has. A row is in
+    the tile of its own size band and in that of the band below; a shingle with more than BLOCK_ROWS
+    holders is split into blocks, with a tile for every two blocks. Tiles are compared one by one,
+    some thousand rows of them in a call."""
     blocks = F.ceil(F.col("holders") / BLOCK_ROWS).cast("int")
     band = F.floor(F.log("n") / F.log(F.lit(100 / percent))).cast("int")
     calls = members.agg(F.ceil(F.sum(blocks) * 2 / CALL_ROWS)).first()[0] or 1
@@ -178,72 +210,82 @@ def tile_pairs(members: DataFrame, percent: int, across: bool = False) -> DataFr
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .withColumn("band", F.explode(F.array(band, band - 1)))
         .withColumn("tile", F.xxhash64("shingle", "band", F.least("block", "other"), F.greatest("block", "other")))
-        .withColumn("call", F.pmod(F.xxhash64("first", F.least("block", "other"), F.greatest("block", "other")), F.lit(calls)))
     )
 
     def pairs(rows: pd.DataFrame) -> pd.DataFrame:
-        order = np.argsort(rows["tile"].to_numpy(), kind="stable")
-        tile, ids, sizes, shingles = (rows[c].to_numpy()[order] for c in ("tile", "id", "n", "shingle"))
+        # In the order of their ids, tiles with the same documents name the same pairs.
+        order = np.lexsort((rows["id"].to_numpy(), rows["tile"].to_numpy()))
+        tile, ids, sizes = (rows[c].to_numpy()[order] for c in ("tile", "id", "n"))
         bits = rows["bits"].to_numpy()[order]
-        groups = rows["grp"].to_numpy()[order] if across else None
         cuts = np.flatnonzero(np.diff(tile)) + 1
         found = [(np.zeros(0, np.int64),) * 2]
         for begin, end in zip([0, *cuts], [*cuts, len(tile)], strict=True):
             if end - begin > 1:
-                own = None if groups is None else groups[begin:end]
-                links = possible_links(sizes[begin:end], folded_bitmaps(bits[begin:end]), percent, own)
+                links = possible_links(sizes[begin:end], folded_bitmaps(bits[begin:end]), percent)
                 found.append(tuple(begin + x for x in links))
         first, second = (np.concatenate(x) for x in zip(*found, strict=True))
-        if across:
-            named = np.sort(np.stack([ids[first], ids[second]]), axis=0)
-            once = np.unique(named, axis=1, return_index=True)[1]
-            first, second = first[once], second[once]
-        return pd.DataFrame({"shingle": shingles[first], "a": ids[first], "b": ids[second]})
+        return pd.DataFrame({"a": ids[first], "b": ids[second]})
 
-    return tiles.groupBy("call").applyInPandas(pairs, "shingle long, a long, b long")
+    call = F.pmod("tile", F.lit(calls)).alias("call")
+    return tiles.select("id", "n", "bits", "tile", call).groupBy("call").applyInPandas(pairs, "a long, b long")
 
 
-def linked_pairs(pairs: DataFrame, sets: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (`a`, `b`) whose shingle sets reach the threshold. Sizes and bitmaps rule out most;
-    only documents of the remaining pairs are read again and intersected."""
-    pairs = pairs.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    sets = likely_members(sets.select("id", "n", "bits"), "id", pairs.select(F.explode(F.array("a", "b"))))
-    sides = [sets.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("bits").alias(f"bits_{x}")) for x in "ab"]
+def open_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The distinct pairs (`a`, `b`) that sizes and bitmaps of `sets` (`id`, `n`, `bits`) don't rule out."""
+    pairs = pairs.distinct()
+    sets = likely_members(sets, "id", pairs.select(F.explode(F.array("a", "b"))))
+    one, other = (sets.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("bits").alias(f"bits_{x}")) for x in "ab")
 
-    def open_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def still_open(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             both = map(folded_bitmaps, zip(batch["bits_a"], batch["bits_b"], strict=True))
             differing = np.array([np.bitwise_count(a ^ b).sum() for a, b in both], np.int64)
             yield batch.loc[could_link(batch["n_a"], batch["n_b"], differing, percent), ["a", "b"]]
 
-    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    ratio = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
+    return pairs.join(one, "a").join(other, "b").where(ratio).mapInPandas(still_open, "a long, b long")
+
+
+def cluster_links(clusters: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """A spanning forest (`a`, `b`) of the links inside each cluster. `clusters` is a stored table of
+    `id`, `cluster` and set size `n`; only the texts of its documents are read again.
+
+    The documents of a large cluster are dealt to blocks, and every two blocks are a tile."""
+    shingles = clusters.groupBy("cluster").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"), F.sum("n").alias("all"))
+    calls = shingles.agg(F.ceil(F.sum(F.col("all") * F.greatest(F.col("blocks") - 1, F.lit(1))) / CALL_SHINGLES)).first()[0] or 1
+    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda x: (x != block) | (F.col("blocks") == 1))
+    tiles = F.transform(others, lambda x: F.xxhash64("cluster", F.least(x, block), F.greatest(x, block)))
+    placed = clusters.join(shingles, "cluster").select("id", tiles.alias("tiles")).groupBy("id").agg(
+        F.array_distinct(F.flatten(F.collect_list("tiles"))).alias("tiles")
+    )
+
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [np.unique(x).view(np.int64) for x in shingle_hashes(batch.column("text"), words)]
             for begin in range(0, len(found), 500):
-                ids = batch.column("id")[begin : begin + 500]
-                yield pa.RecordBatch.from_pydict({"id": ids, "shingles": pa.array(found[begin : begin + 500], pa.list_(pa.int64()))})
+                part = pa.array(found[begin : begin + 500], pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([*(batch.column(c)[begin : begin + 500] for c in ("id", "tiles")), part], ["id", "tiles", "shingles"])
 
-    def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            links = []
-            for left, right in zip(batch.column("left"), batch.column("right"), strict=True):
-                a, b = (x.values.to_numpy().view(np.uint64) for x in (left, right))
-                place = np.minimum(np.searchsorted(a, b), len(a) - 1)
-                common = int((a[place] == b).sum())
-                links.append(bool(could_link(len(a), len(b), len(a) + len(b) - 2 * common, percent)))
-            yield batch.select(["a", "b"]).filter(pa.array(links, pa.bool_()))
+    def links(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["tile", "id"], ignore_index=True)
+        ids, sets = rows["id"].to_numpy(), [x.view(np.uint64) for x in rows["shingles"]]
+        found = [(np.zeros(0, np.int64),) * 2]
+        for own in rows.groupby("tile").indices.values():
+            found.append(tuple(own[x] for x in true_links([sets[k] for k in own], percent)))
+        first, second = (np.concatenate(x) for x in zip(*found, strict=True))
+        return pd.DataFrame({"a": ids[first], "b": ids[second]})
+
+    texts = likely_members(docs, "id", placed.select("id")).join(placed, "id").select("id", "tiles", "text")
+    placed_sets = texts.mapInArrow(sets, "id long, tiles array<long>, shingles array<long>").where("size(shingles) > 0")
+    each = placed_sets.select("id", F.explode("tiles").alias("tile"), "shingles")
+    return each.groupBy(F.pmod("tile", F.lit(calls)).alias("call")).applyInPandas(links, "a long, b long")
 
-    ratio = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
-    close = saved(
-        pairs.join(sides[0], "a").join(sides[1], "b").where(ratio)
-        .mapInPandas(open_pairs, "a long, b long").distinct()
-    )
-    wanted = close.select(F.col("a").alias("id")).union(close.select("b")).distinct()
-    arrays = saved(likely_members(docs, "id", wanted).join(wanted, "id", "left_semi").mapInArrow(runs, "id long, shingles array<long>"))
-    both = close.join(arrays.select(F.col("id").alias("a"), F.col("shingles").alias("left")), "a").join(
-        arrays.select(F.col("id").alias("b"), F.col("shingles").alias("right")), "b"
-    )
-    return both.mapInArrow(decide, "a long, b long").distinct()
+
+def component_members(found: DataFrame) -> DataFrame:
+    """`id` and `component` of all documents in components, the smallest ones included."""
+    smallest = found.select(F.col("component").alias("id"), "component").distinct()
+    return found.select(F.col("node").alias("id"), "component").union(smallest)
 
 
 def similar_documents(
@@ -272,22 +314,15 @@ def similar_documents(
     )
     # Shingles held by the same documents say the same; one of them is enough.
     shared = saved(shared.groupBy("holders", "a", "b", "names").agg(F.min("shingle").alias("shingle")))
-    crowded = shared.where("holders > 2").select("shingle", "holders", F.col("a").alias("first"))
+    crowded = shared.where("holders > 2").select("shingle", "holders")
     holders = likely_members(holders, "shingle", crowded.select("shingle"))
     members = saved(holders.join(crowded, "shingle").join(classes.select("id", "n", "bits"), "id"))
-    forest = saved(tile_pairs(members, percent))
-    named = forest.select("a", "b").union(shared.where("holders = 2").select("a", "b"))
-    links = saved(linked_pairs(named, classes, docs, words, percent))
-    found = connected_components(links).withColumnsRenamed({"node": "id", "component": "grp"})
-
-    failed = forest.select("shingle", F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).join(
-        links, ["a", "b"], "left_anti"
-    )
-    unsure = members.join(failed.select("shingle").distinct(), "shingle", "left_semi").join(found, "id", "left")
-    unsure = unsure.withColumn("grp", F.coalesce("grp", "id"))
-    rest = tile_pairs(unsure, percent, across=True)
-    more = linked_pairs(rest.select("a", "b"), classes, docs, words, percent)
-    found = connected_components(links.union(more)).withColumnsRenamed({"node": "id", "component": "grp"})
+    alone = open_pairs(shared.where("holders = 2").select("a", "b"), classes.select("id", "n", "bits"), percent)
+    possible = tile_pairs(members, percent).union(alone)
+    clusters = component_members(connected_components(saved(possible.distinct()))).withColumnRenamed("component", "cluster")
+    clusters = saved(clusters.join(classes.select("id", "n"), "id"))
+    found = connected_components(saved(cluster_links(clusters, docs, words, percent)))
+    found = found.withColumnsRenamed({"node": "id", "component": "grp"})
 
     by_set = classes.select("set_a", "set_b", "id").join(found, "id", "left")
     by_set = by_set.select("set_a", "set_b", F.coalesce("grp", "id").alias("grp"))

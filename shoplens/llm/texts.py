@@ -35,6 +35,16 @@ def flat_utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(buffers[2], np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def slices(texts: pa.Array, most: int = 4 * SLICE_BYTES) -> Iterator[pa.Array]:
+    """Consecutive parts of a column of texts, each of about `most` bytes or a single text."""
+    ends = flat_utf8(texts)[1]
+    begin = 0
+    while begin < len(texts):
+        end = max(begin + 1, int(np.searchsorted(ends, ends[begin] + most, "right")) - 1)
+        yield texts.slice(begin, end - begin)
+        begin = end
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """Spread every bit of 64-bit values over all bits."""
     values = (values ^ (values >> np.uint64(32))) * _MIX
@@ -85,16 +95,17 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, exact: bool = False) -> t
 def shingle_hashes(column: pa.Array, words: int) -> Iterator[np.ndarray]:
     """Per text the hashes of all runs of `words` words, repeats included. A shorter text has its
     whole word sequence as its one run; a text without words has none."""
-    hashes, firsts = word_hashes(*flat_utf8(column))
-    count = max(0, len(hashes) - words + 1)
-    runs = np.full(count, words, np.uint64)
-    for k in range(words):
-        runs = mixed(runs + hashes[k : k + count])
-    for begin, end in zip(firsts[:-1], firsts[1:], strict=True):
-        if end - begin >= words:
-            yield runs[begin : end - words + 1]
-        else:
-            run = np.full(min(1, end - begin), end - begin, np.uint64)
-            for k in range(begin, end):
-                run = mixed(run + hashes[k : k + 1])
-            yield run
+    for part in slices(column):
+        hashes, firsts = word_hashes(*flat_utf8(part))
+        count = max(0, len(hashes) - words + 1)
+        runs = np.full(count, words, np.uint64)
+        for k in range(words):
+            runs = mixed(runs + hashes[k : k + count])
+        for begin, end in zip(firsts[:-1], firsts[1:], strict=True):
+            if end - begin >= words:
+                yield runs[begin : end - words + 1]
+            else:
+                run = np.full(min(1, end - begin), end - begin, np.uint64)
+                for k in range(begin, end):
+                    run = mixed(run + hashes[k : k + 1])
+                yield run

@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from shoplens.llm.bpe import byte_letters
 from shoplens.llm.storage import saved
-from shoplens.llm.word_runs import slices
+from shoplens.llm.texts import slices
 from shoplens.sources.tables import read_table
 
 #: Steps of one piece of a merge.

@@ -16,7 +16,6 @@ text."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import cached_property
 
 import numpy as np
@@ -24,15 +23,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.texts import flat_utf8, mixed, word_bounds, word_hashes
+from shoplens.llm.texts import flat_utf8, mixed, slices, word_bounds, word_hashes
 
 #: Every difference modulo 31 lies between two of these remainders.
 COVER = np.array([1, 5, 11, 24, 25, 27])
 PERIOD = 31
 #: Fewest words of a run.
 LEAST_WORDS = 12
-#: Bytes of text handled at once; a longer text is a slice of its own.
-SLICE_BYTES = 4 << 20
 _RUNS = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64()), ("period", pa.int64())]))
 
 
@@ -218,16 +215,6 @@ def _described(texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([runs, collapsed.cast(pa.string())], names=["runs", "collapsed"])
 
 
-def slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[pa.Array]:
-    """Consecutive parts of a column of texts, each of about `most` bytes or a single text."""
-    ends = flat_utf8(texts)[1]
-    begin = 0
-    while begin < len(texts):
-        end = max(begin + 1, int(np.searchsorted(ends, ends[begin] + most, "right")) - 1)
-        yield texts.slice(begin, end - begin)
-        begin = end
-
-
 def with_runs(docs: DataFrame, text: str = "text") -> DataFrame:
     """`docs` as a struct `row`, its `runs` and the `collapsed` text.
 
