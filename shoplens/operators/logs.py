@@ -6,10 +6,11 @@ crawler IP that writes a tenth of all lines reaches the shuffle as one row per t
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.logfields import client_ip, log_seconds, parse_lines
+from shoplens.operators.timelines import as_time, with_session
 
 
 def dedupe_lines(lines: DataFrame) -> DataFrame:
@@ -154,45 +155,18 @@ def client_sessions(lines: DataFrame, gap_seconds: int = 1800, bucket_seconds: i
     source and line_no, re-shipped repeats are counted once.
 
     A crawler can write a large share of all lines, so sessions are not found with a window
-    over a whole IP. Lines are cut into (ip, time bucket) slices and sessions are found within
-    each slice; a window over one summary row per slice (which the calendar bounds) then decides
-    whether a slice continues the previous slice's last session and numbers the sessions."""
+    over a whole IP but within slices of time (see `timelines.with_session`)."""
     keys = [c for c in ("source", "line_no") if c in lines.columns]
-    rows = lines.select(*keys, client_ip("line").alias("ip"), log_seconds("line").alias("_t"))
+    rows = lines.select(*keys, client_ip("line").alias("ip"), log_seconds("line").alias("at"))
     if keys:
         # Re-shipped repeats are identical lines: drop them after the narrow parse, so the
         # shuffle carries (source, line_no, ip, time) rather than whole lines.
         rows = rows.dropDuplicates(keys).drop(*keys)
-    rows = (
-        rows.where(F.col("ip").isNotNull() & F.col("_t").isNotNull())
-        .withColumn("_b", F.floor(F.col("_t") / bucket_seconds))
-    )
-    in_slice = Window.partitionBy("ip", "_b").orderBy("_t")
-    gap = F.col("_t") - F.lag("_t").over(in_slice)
-    rows = rows.withColumn("_new", F.when(gap > gap_seconds, 1).otherwise(0))
-    rows = rows.withColumn("_local", F.sum("_new").over(in_slice.rowsBetween(Window.unboundedPreceding, 0)))
-
-    slices = rows.groupBy("ip", "_b").agg(
-        F.min("_t").alias("_first"), F.max("_t").alias("_last"), F.sum("_new").alias("_inner")
-    )
-    by_ip = Window.partitionBy("ip").orderBy("_b")
-    starts_new = F.coalesce(F.col("_first") - F.lag("_last").over(by_ip) > gap_seconds, F.lit(True))
-    slices = slices.withColumn("_opens", starts_new.cast("int")).withColumn(
-        "_started", F.col("_inner") + F.col("_opens")
-    )
-    before = F.coalesce(F.sum("_started").over(by_ip.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    slices = slices.select("ip", "_b", "_opens", before.alias("_before"))
-
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
-    def as_time(seconds):
-        return epoch + F.make_dt_interval(secs=seconds)
-
+    rows = rows.where(F.col("ip").isNotNull() & F.col("at").isNotNull())
     return (
-        rows.join(slices, ["ip", "_b"])
-        .withColumn("_session", F.col("_before") + F.col("_local") + F.col("_opens"))
-        .groupBy("ip", "_session")
-        .agg(F.min("_t").alias("_s"), F.max("_t").alias("_e"), F.count(F.lit(1)).alias("requests"))
+        with_session(rows, "ip", "at", gap_seconds, bucket_seconds)
+        .groupBy("ip", "session")
+        .agg(F.min("at").alias("_s"), F.max("at").alias("_e"), F.count(F.lit(1)).alias("requests"))
         .select(
             "ip",
             as_time(F.col("_s")).alias("session_start"),
@@ -204,16 +178,16 @@ def client_sessions(lines: DataFrame, gap_seconds: int = 1800, bucket_seconds: i
 
 
 #: Method and target of a request of exactly three parts between the first two double quotes.
-_REQUEST = r'^[^"]*+"([^ "]++) ([^ "]++) [^ "]++"'
+REQUEST = r'^[^"]*+"([^ "]++) ([^ "]++) [^ "]++"'
 
 
 def endpoint_report(lines: DataFrame) -> DataFrame:
     """Per method and endpoint of the deduplicated lines: requests, distinct clients, errors and bytes.
     An endpoint is the path without its query and with every number as `#`."""
-    target = F.substring_index(F.regexp_extract("line", _REQUEST, 2), "?", 1)
+    target = F.substring_index(F.regexp_extract("line", REQUEST, 2), "?", 1)
     requests = (
         parse_lines(lines, fields=("ip", "status", "bytes"))
-        .withColumn("method", F.regexp_extract("line", _REQUEST, 1))
+        .withColumn("method", F.regexp_extract("line", REQUEST, 1))
         .withColumn("endpoint", F.regexp_replace(target, "[0-9]+", "#"))
         .select("source", "line_no", "method", "endpoint", "ip", "status", "bytes")
         .dropDuplicates(["source", "line_no"])

@@ -34,6 +34,12 @@ def ingest_log_files(spark: SparkSession, logs_path: str, out_path: str) -> Data
     return ingest_access_log(read_log_files(spark, logs_path, base=logs_path), out_path)
 
 
+def load_log_files(spark: SparkSession, logs_path: str, out_path: str) -> DataFrame:
+    """The lines of all raw log files under `logs_path` with their file and line number, written as a table
+    that a rerun replaces (see `read_log_files`)."""
+    return overwrite_table(read_log_files(spark, logs_path, base=logs_path), out_path)
+
+
 def ingest_shipped_lines(spark: SparkSession, lines_path: str, out_path: str) -> DataFrame:
     """The request table from a log shipper's text files (see `read_shipped_lines`)."""
     return ingest_access_log(read_shipped_lines(spark, lines_path), out_path)

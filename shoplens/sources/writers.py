@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from shoplens.sources.storage import job_path
+
 
 def write_partitioned(df: DataFrame, path: str, partition_col: str = "region", slices: int = 16) -> None:
     """Parquet with one directory `<col>=<value>` per key value, replacing the whole target.
@@ -64,3 +68,11 @@ def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = N
     writer.parquet(path)
     return read_as_written(df.sparkSession, path, df.schema)
 
+
+
+def written_once(df: DataFrame) -> DataFrame:
+    """`df` written to a new folder in the shared storage and read back, for an intermediate result
+    that several parts of a plan read. The cluster's rules for its checkpoint storage expire it."""
+    path = job_path(df.sparkSession, "intermediate", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return read_as_written(df.sparkSession, path, df.schema)

@@ -35,6 +35,7 @@ ORDER_SCHEMA = (
     "order_id string, customer_id string, product_id string, category string, amount double, "
     "quantity int, order_date string, delivery_date string, status string, region string"
 )
+REFUND_SCHEMA = "return_id string, order_id string, customer_id string, refund_amount double, refund_date string"
 PRICE_SCHEMA = (
     "symbol string, trade_date date, open double, high double, low double, close double, volume bigint"
 )
@@ -173,6 +174,45 @@ def start_order_revenue(spark: SparkSession, source: str, out_path: str, checkpo
     return _trigger(writer, once, interval).start()
 
 
+def start_refund_matches(spark: SparkSession, orders: str, refunds: str, out_path: str, checkpoint: str,
+                         late_days: int = 7, within_days: int = 90, once: bool = True,
+                         files_per_batch: int | None = None, interval: str = "1 minute") -> StreamingQuery:
+    """Append a row to the table at `out_path` for every refund and the day of an order that it matches: same
+    order and customer, ordered at most `within_days` before the refund.
+
+    Both streams arrive in the order of their dates, any row up to `late_days` late. Repeats count
+    once. An order is forgotten once no refund can match it any more, and a refund once no order
+    can, so the state follows the window and not the history."""
+    _use_rocksdb(spark)
+    # A row of the last allowed day must not count as late, so the watermark waits one day more.
+    delay = f"{late_days + 1} days"
+    day = lambda column: parse_iso_date(column).cast("timestamp")
+    sold = (
+        read_stream(spark, orders, ORDER_SCHEMA, files_per_batch)
+        .select("order_id", "customer_id", day("order_date").alias("ordered"))
+        .where("order_id IS NOT NULL AND ordered IS NOT NULL")
+        .withWatermark("ordered", delay).dropDuplicates(["order_id", "customer_id", "ordered"])
+    )
+    paid = (
+        read_stream(spark, refunds, REFUND_SCHEMA, files_per_batch)
+        .select("return_id", F.col("order_id").alias("refunded"), F.col("customer_id").alias("payee"), "refund_amount", day("refund_date").alias("paid"))
+        .where("paid IS NOT NULL")
+        .withWatermark("paid", delay).dropDuplicates(["return_id", "paid"])
+    )
+    match = F.expr(f"""order_id = refunded AND customer_id = payee
+                       AND paid >= ordered AND paid <= ordered + INTERVAL {within_days} DAYS""")
+    order_date, refund_date = F.to_date("ordered"), F.to_date("paid")
+    matches = sold.join(paid, match).select(
+        "return_id", "order_id", "customer_id", order_date.alias("order_date"), refund_date.alias("refund_date"),
+        F.date_diff(refund_date, order_date).alias("days"), "refund_amount",
+    )
+    writer = (
+        matches.writeStream.format("parquet").outputMode("append")
+        .option("checkpointLocation", checkpoint).option("path", out_path)
+    )
+    return _trigger(writer, once, interval).start()
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for a query started with `once=True` to consume what is available and stop; raise
     its error if it failed."""
