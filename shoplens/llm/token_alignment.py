@@ -32,9 +32,7 @@ PIECE = 512
 #: A pair with at least one in so many links is frequent, so no more pairs than this are.
 FREQUENT = 1 << 20
 #: Bytes of text tokenized at once; a longer text is a slice of its own.
-SLICE_BYTES = 1 << 20
-#: Links scored at once.
-SLICE_LINKS = 1 << 19
+SLICE_BYTES = 1 << 19
 #: How byte-level vocabularies split a text before merging.
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _PAIRS = "array<struct<a: int, b: int>>"
@@ -204,42 +202,13 @@ def link_scores(rows: DataFrame) -> DataFrame:
     the most frequent one of its `b` in the whole table, and `count_sum`, the sum of the pairs' counts."""
     counts = pair_counts(rows)
     total = counts.agg(F.sum("n")).first()[0] or 0
-    frequent = counts.where(F.col("n") * FREQUENT >= total).toPandas()
-    code = (frequent["a"].to_numpy(np.int64) << 32) | frequent["b"].to_numpy(np.int64)
-    order = np.argsort(code)
-    columns = code[order], frequent["n"].to_numpy(np.int64)[order], frequent["best"].to_numpy(np.int64)[order]
-    table = rows.sparkSession.sparkContext.broadcast(tuple(np.concatenate([x, [last]]) for x, last in zip(columns, (-1, 0, 0), strict=True)))
-
-    def part_scores(links: pa.Array) -> pa.Array:
-        codes, counts, best = table.value
-        sizes = np.diff(links.offsets.to_numpy())
-        pairs = links.flatten()
-        own = (pairs.field("a").to_numpy().astype(np.int64) << 32) | pairs.field("b").to_numpy()
-        place = np.searchsorted(codes[:-1], own)
-        known = codes[place] == own
-        ends = np.concatenate([[0], np.cumsum(sizes)])
-
-        def per_text(values: np.ndarray) -> np.ndarray:
-            return np.diff(np.concatenate([[0], np.cumsum(values)])[ends])
-
-        cuts = np.concatenate([[0], np.cumsum(per_text(~known))])
-        rare = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pairs.filter(pa.array(~known)))
-        sums = [pa.array(per_text(np.where(known, x[place], 0))) for x in (best, counts)]
-        return pa.StructArray.from_arrays([*sums, rare], names=["n_best", "count_sum", "rare"])
-
-    @F.arrow_udf(f"struct<n_best: long, count_sum: long, rare: {_PAIRS}>")
-    def score(links: pa.Array) -> pa.Array:
-        ends = links.offsets.to_numpy()
-        cuts = np.unique(np.searchsorted(ends, np.arange(ends[0], ends[-1] + SLICE_LINKS, SLICE_LINKS)).clip(max=len(links)))
-        parts = [part_scores(links.slice(a, b - a)) for a, b in zip([0, *cuts], [*cuts, len(links)], strict=True) if b > a]
-        return pa.concat_arrays(parts or [part_scores(links)])
-
+    frequent = F.broadcast(counts.where(F.col("n") * FREQUENT >= total))
+    links = rows.select("id", F.explode("links").alias("link")).select("id", "link.*")
+    rare = links.join(frequent, ["a", "b"], "left_anti").join(counts.where(F.col("n") * FREQUENT < total), ["a", "b"])
+    known = links.join(frequent, ["a", "b"]).union(rare.select("a", "b", "id", "n", "best"))
+    sums = known.groupBy("id").agg(F.sum(F.col("best").cast("long")).alias("n_best"), F.sum("n").alias("count_sum"))
     others = [c for c in rows.columns if c != "links"]
-    scored = saved(rows.select(*others, score("links").alias("own")).select(*others, "own.*"))
-    rare = scored.select("id", F.explode("rare").alias("link")).select("id", "link.*").join(counts, ["a", "b"])
-    rare = rare.groupBy("id").agg(F.sum(F.col("best").cast("long")).alias("more_best"), F.sum("n").alias("more"))
-    plus = lambda x, y: (F.col(x) + F.coalesce(y, F.lit(0))).alias(x)
-    return scored.join(rare, "id", "left").select(*others, plus("n_best", "more_best"), plus("count_sum", "more"))
+    return rows.select(*others).join(sums, "id", "left").select(*others, *[F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in ("n_best", "count_sum")])
 
 
 def document_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
