@@ -95,7 +95,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, exact: bool = False) -> t
 def shingle_hashes(column: pa.Array, words: int) -> Iterator[np.ndarray]:
     """Per text the hashes of all runs of `words` words, repeats included. A shorter text has its
     whole word sequence as its one run; a text without words has none."""
-    for part in slices(column):
+    for part in slices(column, SLICE_BYTES):
         hashes, firsts = word_hashes(*flat_utf8(part))
         count = max(0, len(hashes) - words + 1)
         runs = np.full(count, words, np.uint64)
