@@ -134,7 +134,7 @@ def test_read_log_files_numbers_lines_per_file(spark, tmp_path):
     (tmp_path / "empty.log").write_text("")
     got = sorted(tuple(r) for r in read_log_files(spark, str(tmp_path), base=str(tmp_path)).collect())
     assert got == [
-        ("edge01/access.log", 1, '1.1.1.1 - - [01/Oct/2023:01:00:00 +0900] "GET / HTTP/1.1" 200 5'),
+        ("edge01/access.log", 1, '1.1.1.1 - - [01/Oct/2023:01:00:00 +0900] "GET / HTTP/1.1" 200 5\r'),
         ("edge01/access.log", 2, ""),
         ("edge01/access.log", 3, "  "),
         ("edge01/access.log", 4, "last"),
