@@ -3,7 +3,8 @@
 How many rows go from each input partition to each shard is drawn first, from the distribution that
 a shuffle of all rows would give (multivariate hypergeometric). Each partition then permutes its own
 rows, deals them out by those numbers, and each shard permutes what it got. Every order of all rows
-is equally likely, and shard sizes differ by one row at most.
+is equally likely, and shard sizes differ by one row at most. A shard consists of cells of bounded size,
+whose row counts are drawn too, so each cell knows its first slot and is a task of its own.
 
 The matrix of numbers is never built: partitions are halved again and again, the shards' room is
 split between the halves from a seed of their own, and each partition follows its own branch."""
@@ -17,9 +18,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shoplens.llm.storage import saved
 from shoplens.sources.tables import read_table
 
 _POSITION_BITS = 33
+#: Rows of a cell, about.
+CELL_ROWS = 20_000
 #: numpy's own draw needs fewer rows than this.
 _NUMPY_ROWS = 10**9
 
@@ -62,30 +66,40 @@ def rows_to_shards(counts: np.ndarray, shards: int, partition: int, seed: int) -
 def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """`rows` as a struct `row` with its `shard` and its `slot` in the shard, both from 0 on.
 
-    `rows` must be read from files without a shuffle in between, so that counting and dealing see
-    the same partitions; should they differ, the job fails rather than deal wrongly. The driver
-    holds one number per partition. An empty table gives an empty result."""
-    found = rows.select(F.spark_partition_id().alias("partition")).groupBy("partition").count().collect()
+    The rows are first stored together with their place, so counting and dealing agree however the
+    stored files are split. The driver holds one number per partition. An empty table gives an empty
+    result."""
+    placed = saved(rows.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("place")))
+    found = placed.groupBy(F.shiftright("place", _POSITION_BITS).alias("partition")).count().collect()
     counts = np.zeros(max((r["partition"] for r in found), default=0) + 1, np.int64)
     for r in found:
         counts[r["partition"]] = r["count"]
+    total = int(counts.sum())
+    cells = shards * max(1, -(-total // (shards * CELL_ROWS)))
     shared = rows.sparkSession.sparkContext.broadcast(counts)
 
     @F.arrow_udf("int")
-    def shard_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        partition, dealt = -1, np.zeros(0, np.int32)
+    def cell_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        current, dealt = -1, np.zeros(0, np.int32)
         for batch in batches:
             place = batch.to_numpy()
-            if len(place) and place[0] >> _POSITION_BITS != partition:
-                partition = int(place[0] >> _POSITION_BITS)
-                own = rows_to_shards(shared.value, shards, partition, seed)
-                dealt = np.random.default_rng([seed, partition]).permutation(np.repeat(np.arange(shards, dtype=np.int32), own))
-            yield pa.array(dealt[place & ((1 << _POSITION_BITS) - 1)])
-
-    placed = rows.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("place"))
-    sent = placed.withColumn("shard", shard_of("place")).withColumn("order", F.xxhash64("place", F.lit(seed)))
-    slot = F.row_number().over(Window.partitionBy("shard").orderBy("order")) - 1
-    return sent.withColumn("slot", slot.cast("long")).select("row", "shard", "slot")
+            partitions, out = place >> _POSITION_BITS, np.zeros(len(place), np.int32)
+            for partition in np.unique(partitions):
+                if partition != current:
+                    current = int(partition)
+                    own = rows_to_shards(shared.value, cells, current, seed)
+                    dealt = np.random.default_rng([seed, current]).permutation(np.repeat(np.arange(cells, dtype=np.int32), own))
+                here = partitions == partition
+                out[here] = dealt[place[here] & ((1 << _POSITION_BITS) - 1)]
+            yield pa.array(out)
+
+    # Cells are dealt to the shards in turn. The first `total % cells` cells hold one row more.
+    sent = placed.withColumn("cell", cell_of("place")).withColumn("order", F.xxhash64("place", F.lit(seed)))
+    shard, turn = F.col("cell") % shards, F.floor(F.col("cell") / shards)
+    longer = F.greatest(F.lit(0), F.ceil((F.lit(total % cells) - shard) / shards))
+    first = turn * (total // cells) + F.least(turn, longer)
+    slot = first + F.row_number().over(Window.partitionBy("cell").orderBy("order", "place")) - 1
+    return sent.select("row", shard.cast("int").alias("shard"), slot.cast("long").alias("slot"))
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,8 @@ import gzip
 import io
 import math
 import os
+import re
+import time
 
 import numpy as np
 import pytest
@@ -138,6 +140,54 @@ def test_personal_data(spark, odd_documents):
     assert texts[7] == "mail <EMAIL> or <PHONE> now" and texts[4] is None and texts[5] == ""
 
 
+@pytest.fixture(scope="module")
+def span_model(spark):
+    return pii.fit_spans(spark)
+
+
+def test_fitted_model_tells_numbers_apart(spark, span_model):
+    # Made-up numbers and addresses.
+    texts = {
+        "On 2021-03-04 we sold 1234567 units.": [],
+        "ISBN 978-3-16-148410-0, 0-306-40615-2; from 1999-2004 12 000 000 people": [],
+        "at 2021-03-04 10:22:33 id 1612345678; me @ home. Then": [],
+        "pay 4111 1111 1111 1111 5500 0000 0000 0004 now": ["4111 1111 1111 1111", "5500 0000 0000 0004"],
+        "call 555-010-0100 555-010-0101": ["555-010-0100", "555-010-0101"],
+        "é𝄞 a.b [at] example [dot] org, 10.0.0.1": ["a.b [at] example [dot] org", "10.0.0.1"],
+    }
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    found = pii.with_spans(rows, span_model).collect()
+    assert {r.text: [s.value for s in r.spans] for r in found} == texts
+    assert all(r.text[s.start : s.end] == s.value for r in found for s in r.spans)
+
+
+def test_strict_spans_equal_plain_patterns(spark, root):
+    def plain(text):
+        found = [(m.start(), 0, m.end()) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
+        found += [(m.start(), 1, m.end()) for m in re.finditer(r"[0-9]+(\.[0-9]+){3}", text) if max(map(int, m[0].split("."))) < 256]
+        for m in re.finditer(r"[0-9]([ -]?[0-9])+", text):
+            each = [int(c) for c in reversed(m[0]) if c.isdigit()]
+            total = sum(each[::2]) + sum(d * 2 - 9 * (d > 4) for d in each[1::2])
+            found += [(m.start(), 2, m.end())] if 12 <= len(each) <= 19 and total % 10 == 0 else []
+        phones = re.finditer(r"\+[0-9][ ().0-9-]+[0-9]", text)
+        return sorted(found + [(m.start(), 3, m.end()) for m in phones if 9 <= sum(map(str.isdigit, m[0])) <= 15])
+
+    docs = spark.read.parquet(f"{root}/sf0.01/documents.parquet").unionByName(spark.read.parquet(f"{root}/odd/documents.parquet"))
+    found = docs.select("text", pii.strict_spans(F.coalesce("text", F.lit(""))).alias("spans")).collect()
+    assert sum(len(r.spans) for r in found) > 50
+    assert all([(s.start, s.kind, s.end) for s in r.spans] == plain(r.text or "") for r in found)
+
+
+def test_redaction_of_a_text_full_of_addresses(spark, span_model):
+    # A made-up log. Time grows with its length, not with the square of its addresses.
+    line = "u{0}@example.org 10.0.1.{1} is here "
+    text = "".join(line.format(i, i % 250) for i in range(25_000))
+    row = pii.with_spans(spark.createDataFrame([(text,)], "text string"), span_model)
+    began = time.monotonic()
+    assert row.select(pii.redacted(F.col("text"), F.col("spans"))).first()[0] == "<EMAIL> <IP> is here " * 25_000
+    assert time.monotonic() - began < 60
+
+
 def test_card_check_digit(spark):
     # Made-up numbers: a valid test number and one with a wrong check digit.
     df = spark.createDataFrame([("4111 1111 1111 1111",), ("4111111111111112",)], "v string")
@@ -190,6 +240,21 @@ def test_shards(spark, odd_documents):
     assert drawn.sum(1).tolist() == counts.tolist() and drawn.sum(0).tolist() == [7, 6, 6, 6]
 
 
+def test_shards_stay_even_when_files_are_split_anew(spark, monkeypatch):
+    monkeypatch.setattr(shard_shuffle, "CELL_ROWS", 50)
+    sent = shard_shuffle.shuffle_into_shards(spark.range(0, 2003, 1, 7), 4)
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "500")
+    try:
+        found = sent.select("row.id", "shard", "slot").collect()
+    finally:
+        spark.conf.set(key, before)
+    assert sorted(r.id for r in found) == list(range(2003))
+    slots = [sorted(r.slot for r in found if r.shard == s) for s in range(4)]
+    assert slots == [list(range(n)) for n in (501, 501, 501, 500)]
+
+
 def test_shards_of_billions_of_rows(monkeypatch):
     counts = np.array([2_500_000_000, 0, 7, 1_500_000_000, 90_000_000_000])
     drawn = np.stack([shard_shuffle.rows_to_shards(counts, 40, p, 1) for p in range(5)])
