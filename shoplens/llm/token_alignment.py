@@ -106,26 +106,25 @@ def shared_ends(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.n
     return at[merged], merged - at[merged] - 1
 
 
-def _written(ids: np.ndarray, marks: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Decimal ids one after another, each followed by its mark if that is wanted, as bytes; and where
-    each begins, plus the end."""
-    width = np.ones(len(ids), np.int64)
-    power = 10
-    while len(ids) and power <= ids.max():
-        width += ids >= power
-        power *= 10
-    begins = np.concatenate([[0], np.cumsum(width + wanted)])
-    out = np.empty(begins[-1], np.uint8)
-    last, left = begins[:-1] + width - 1, ids
-    out[(last + 1)[wanted]] = marks[wanted]
-    while len(left):
-        out[last] = 48 + left % 10
-        more = left >= 10
-        last, left = last[more] - 1, left[more] // 10
-    return out, begins
-
-
-def _aligned(texts: pa.Array, bytes_: ByteTokens, pieces: PieceTokens) -> pa.StructArray:
+def decimals(count: int) -> np.ndarray:
+    """Decimal digits of all numbers below `count`, one row each, with zero bytes before the first digit
+    and one after the last for a mark."""
+    places = 10 ** np.arange(len(str(count)) - 1, -1, -1)
+    numbers = np.arange(count)[:, None]
+    digits = np.where((numbers >= places) | (places == 1), 48 + numbers // places % 10, 0)
+    return np.pad(digits, ((0, 0), (0, 1))).astype(np.uint8)
+
+
+def _written(ids: np.ndarray, marks: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Decimal ids one after another, each followed by its mark unless that is zero, as bytes; and where
+    each begins, plus the end. `table` has the `decimals` of all ids."""
+    digits = table[ids]
+    digits[:, -1] = marks
+    lengths = np.count_nonzero(table, axis=1)[ids] + (marks > 0)
+    return digits[digits > 0], np.concatenate([[0], np.cumsum(lengths)])
+
+
+def _aligned(texts: pa.Array, bytes_: ByteTokens, pieces: PieceTokens, table: np.ndarray) -> pa.StructArray:
     """Groups and links of every text of a slice."""
     ids_a, ids_b = [], []
     for text in texts.to_pylist():
@@ -144,12 +143,11 @@ def _aligned(texts: pa.Array, bytes_: ByteTokens, pieces: PieceTokens) -> pa.Str
     place_b = np.arange(len(b)) + (at_a + 1)[np.searchsorted(at_b, np.arange(len(b)))]
     ids = np.empty(len(a) + len(b), np.int64)
     marks = np.full(len(ids), ord(","), np.uint8)
-    wanted = np.ones(len(ids), bool)
     ids[place_a], ids[place_b] = a, b
     marks[place_a[at_a]], marks[place_b[at_b]] = ord("|"), ord(";")
     last = np.cumsum(n_a + n_b) - 1
-    wanted[last[n_a > 0]] = False
-    written, begins = _written(ids, marks, wanted)
+    marks[last[n_a > 0]] = 0
+    written, begins = _written(ids, marks, table)
     offsets = np.concatenate([[0], begins[last + 1]]) if len(last) else np.zeros(1, np.int64)
     text = pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(written))
     pairs = pa.StructArray.from_arrays([pa.array(a[at_a], pa.int32()), pa.array(b[at_b], pa.int32())], names=["a", "b"])
@@ -176,10 +174,11 @@ def aligned_tokens(docs: DataFrame, byte_file: str, piece_file: str, text: str =
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizers = ByteTokens(files.value[0]), PieceTokens(files.value[1])
+        table = decimals(max(len(x.sizes) for x in tokenizers))
         for batch in batches:
             begin = 0
             for part in slices(batch.column("text"), SLICE_BYTES):
-                found = _aligned(part, *tokenizers)
+                found = _aligned(part, *tokenizers, table)
                 row = batch.column("row").slice(begin, len(part))
                 yield pa.RecordBatch.from_arrays([row, *found.flatten()], ["row", "n_a", "n_b", "groups", "links"])
                 begin += len(part)
@@ -202,11 +201,17 @@ def link_scores(rows: DataFrame) -> DataFrame:
     the most frequent one of its `b` in the whole table, and `count_sum`, the sum of the pairs' counts."""
     counts = pair_counts(rows)
     total = counts.agg(F.sum("n")).first()[0] or 0
-    frequent = F.broadcast(counts.where(F.col("n") * FREQUENT >= total))
+    is_frequent = F.col("n") * FREQUENT >= total
     links = rows.select("id", F.explode("links").alias("link")).select("id", "link.*")
-    rare = links.join(frequent, ["a", "b"], "left_anti").join(counts.where(F.col("n") * FREQUENT < total), ["a", "b"])
-    known = links.join(frequent, ["a", "b"]).union(rare.select("a", "b", "id", "n", "best"))
-    sums = known.groupBy("id").agg(F.sum(F.col("best").cast("long")).alias("n_best"), F.sum("n").alias("count_sum"))
+    found = links.join(F.broadcast(counts.where(is_frequent)), ["a", "b"], "left")
+    # One row for all frequent links of a text, without a pair, and one for each of its rare pairs.
+    rare = [F.when(F.col("n").isNull(), F.col(x)).alias(x) for x in "ab"]
+    sums = F.sum(F.col("best").cast("long")).alias("n_best"), F.sum("n").alias("count_sum")
+    found = saved(found.groupBy("id", *rare).agg(*sums, F.count(F.lit(1)).alias("times")))
+    scored = found.where("a IS NOT NULL").select("id", "a", "b", "times").join(counts.where(~is_frequent), ["a", "b"])
+    scored = scored.select("id", (F.col("best").cast("long") * F.col("times")).alias("n_best"), (F.col("n") * F.col("times")).alias("count_sum"))
+    known = found.where("a IS NULL").select("id", "n_best", "count_sum")
+    sums = known.union(scored).groupBy("id").agg(F.sum("n_best").alias("n_best"), F.sum("count_sum").alias("count_sum"))
     others = [c for c in rows.columns if c != "links"]
     return rows.select(*others).join(sums, "id", "left").select(*others, *[F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in ("n_best", "count_sum")])
 
