@@ -119,15 +119,14 @@ def inactive_customers(customers: DataFrame, orders: DataFrame) -> DataFrame:
 def category_city_revenue(orders: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Revenue by the product's category and the customer's city, long form. Each order joins
     every (product_id, category) and (customer_id, city) pair; unmatched orders are dropped."""
-    by_pair = orders.groupBy("product_id", "customer_id").agg(F.sum(as_money("amount")).alias("_sum"))
     prod = products.select("product_id", "category").distinct()
     cust = customers.select("customer_id", "city").distinct()
-    return (
-        by_pair.join(prod, "product_id", "inner")
-        .join(cust, "customer_id", "inner")
-        .groupBy("category", "city")
-        .agg(F.sum("_sum").cast("double").alias("total_revenue"))
+    # A customer buys many products of few categories, so this leaves far fewer rows for the second join.
+    by_category = (
+        orders.select("product_id", "customer_id", "amount").join(prod, "product_id")
+        .groupBy("customer_id", "category").agg(F.sum(as_money("amount")).alias("_sum"))
     )
+    return by_category.join(cust, "customer_id").groupBy("category", "city").agg(F.sum("_sum").cast("double").alias("total_revenue"))
 
 
 def category_metrics(orders: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import customers
+from shoplens.operators import customers, reorders
 from shoplens.operators.loads import split_orders
 from shoplens.sources.storage import output_path
 from shoplens.sources.tables import read_table
@@ -32,6 +32,16 @@ def customer_category_spend(spark: SparkSession, data_dir: str, out_path: str |
     return overwrite_table(wide, out_path or output_path(spark, data_dir, "customer_category_spend"))
 
 
+def reorder_prediction(spark: SparkSession, data_dir: str, cutoff: str = "2023-10-01", out_path: str | None = None) -> DataFrame:
+    """Probability per customer of an order in the three months from `cutoff` on, written as a table
+    `predictions`, with its quality in `quality` beside it, as far as the outcome is known."""
+    orders = _clean_orders(spark, data_dir)
+    path = out_path or output_path(spark, data_dir, "reorder_prediction")
+    predicted = overwrite_table(reorders.reorder_probabilities(orders, cutoff), f"{path}/predictions")
+    overwrite_table(reorders.reorder_quality(predicted, orders, cutoff), f"{path}/quality")
+    return predicted
+
+
 # Reference SQL (DuckDB).
 
 _DATE = "CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN CAST(try_strptime({c}, '%Y-%m-%d') AS DATE) END"

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplens.operators import joins, layout, sales
 from shoplens.sources.storage import output_path
 from shoplens.sources.tables import read_table
-from shoplens.sources.writers import filtered_scan, read_as_written, save_bucketed, write_partitioned
+from shoplens.sources.writers import filtered_scan, read_partitioned, save_bucketed, write_partitioned
 
 ORDER_COLUMNS = [
     "order_id", "customer_id", "product_id", "category", "amount", "quantity",
@@ -41,7 +41,7 @@ def partitioned_write(spark: SparkSession, data_dir: str, target: str | None = N
     the data set read back in the export's column order."""
     path = target or output_path(spark, data_dir, "orders_by_region")
     write_partitioned(_orders(spark, data_dir), path, column)
-    return read_as_written(spark, path, _orders(spark, data_dir).schema).select(*ORDER_COLUMNS)
+    return read_partitioned(spark, path, _orders(spark, data_dir).schema, column).select(*ORDER_COLUMNS)
 
 
 def read_region(spark: SparkSession, path: str, column: str = "region", value: str = "Calderwick") -> DataFrame:

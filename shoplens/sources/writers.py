@@ -16,11 +16,32 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str = "region", s
 
     Every value is cut into the same number of `slices` by a hash of its rows, and a slice is
     written by one task, so no value is funnelled through one task and a value has at most `slices`
-    files, however many tasks read the input. Raise `slices` for values of many gigabytes."""
+    files, however many tasks read the input. Raise `slices` for values of many gigabytes.
+
+    A directory name can't tell an empty value from NULL, so the files keep the value as well;
+    `read_partitioned` and `filtered_scan` give it back."""
     piece = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(slices))
     # A stated number of partitions keeps adaptive execution from merging the slices again.
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    df.repartition(parts, F.col(partition_col), piece).write.mode("overwrite").partitionBy(partition_col).parquet(path)
+    spread = df.repartition(parts, F.col(partition_col), piece).withColumn(_kept(partition_col), F.col(partition_col))
+    spread.write.mode("overwrite").partitionBy(partition_col).parquet(path)
+
+
+def _kept(column: str) -> str:
+    """Column of the files that repeats the value of a partition column."""
+    return f"exact_{column}_value"
+
+
+def _restored(df: DataFrame) -> DataFrame:
+    """`df` with partition columns as they were, taken from the columns that repeat them."""
+    repeated = {c: F.col(_kept(c)) for c in df.columns if _kept(c) in df.columns}
+    return df.withColumns(repeated).drop(*map(_kept, repeated)) if repeated else df
+
+
+def read_partitioned(spark: SparkSession, path: str, schema: StructType, partition_col: str = "region") -> DataFrame:
+    """What `write_partitioned` wrote from a table with this schema, every value as it was."""
+    stored = StructType([*schema, StructField(_kept(partition_col), schema[partition_col].dataType)])
+    return _restored(read_as_written(spark, path, stored)).select(*schema.names)
 
 
 def read_as_written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -39,7 +60,9 @@ def filtered_scan(spark: SparkSession, path: str, column: str = "region", value:
     df = spark.read.parquet(path)
     text = StructType([StructField(f.name, StringType()) if f.name == column else f for f in df.schema])
     df = read_as_written(spark, path, text)
-    out = df.where(F.col(column) == F.lit(value))
+    # Empty values lie in the directory of NULL.
+    exact = _kept(column) if value == "" and _kept(column) in df.columns else column
+    out = _restored(df.where(F.col(exact) == F.lit(value)))
     return out.select(*columns) if columns else out
 
 

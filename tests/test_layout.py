@@ -12,7 +12,7 @@ from shoplens.operators import columns, layout
 from shoplens.sources.tables import read_table
 from shoplens.testing import plan_text
 from shoplens.plans import txns as txn_plans
-from shoplens.sources.writers import filtered_scan, overwrite_table, write_partitioned
+from shoplens.sources.writers import filtered_scan, overwrite_table, read_partitioned, write_partitioned
 
 
 def _orders(spark, sf001):
@@ -135,3 +135,11 @@ def test_iterate_table_follows_its_input(spark):
     for amount in (1.0, 7.0):
         spark.createDataFrame([(amount,)], "amount double").write.mode("overwrite").parquet(f"{folder}/account_txns.parquet")
         assert txn_plans.iterate_table(spark, folder).first().iter_10 == amount * 10
+
+
+def test_empty_and_null_partition_values_stay_apart(spark, tmp_path):
+    df = spark.createDataFrame([(1, ""), (2, None), (3, "north"), (4, "01")], "id int, region string")
+    write_partitioned(df, str(tmp_path / "t"), "region", slices=2)
+    assert sorted(read_partitioned(spark, str(tmp_path / "t"), df.schema).collect()) == sorted(df.collect())
+    assert [tuple(r) for r in filtered_scan(spark, str(tmp_path / "t"), "region", "").collect()] == [(1, "")]
+    assert [tuple(r) for r in filtered_scan(spark, str(tmp_path / "t"), "region", "01").collect()] == [(4, "01")]
