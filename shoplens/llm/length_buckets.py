@@ -96,6 +96,8 @@ def document_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Every document with its text and its place in a batch."""
-    packed = pack_by_length(docs.select("doc_id", "text"), token_count(F.col("text")))
-    return packed.select("row.*", *packed.columns[1:])
+    """`docs` with all columns and the place of every document in a batch. A column of `docs` named like one
+    of those for the place gives way to it."""
+    packed = pack_by_length(docs, token_count(F.col("text")))
+    place = packed.columns[1:]
+    return packed.select(*[F.col(f"row.`{c}`") for c in docs.columns if c not in place], *place)
