@@ -86,6 +86,19 @@ def test_components(spark):
     assert found == {4: 3, 5: 3, 20: 3, 9: 8, 10: 8} | {i: 100 for i in range(101, 131)}
 
 
+def test_links_read_together_need_few_shuffles(spark):
+    links = spark.range(2000).selectExpr("id AS a", "id + 1 AS b").coalesce(1)
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("long path", "components of one long path")
+    try:
+        found = connected_components(links)
+        jobs = len(tracker.getJobIdsForGroup("long path"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert found.where("component = 0").count() == 2000
+    assert jobs <= 10
+
+
 def _similar(texts: dict[int, str], words: int, percent: int) -> dict[int, int]:
     sets = {}
     for i, text in texts.items():
