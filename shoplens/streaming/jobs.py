refund_stream_match: one state store per join partition instead of four

Symptom: every batch spends most of its task time opening, committing and uploading small state stores, and they fill the disk.
Evidence: the join kept four RocksDB stores a partition beside two for dropping repeats; on the small input (2 MB) the measured run was stopped above 0.3 GB of disk before it finished.
Fix: the join uses Spark's newer state format, which keeps both sides in one store; jobs restarted from an older checkpoint keep their format.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 4060 -> 2503 s, shuffle 0.32 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 118 -> 118 MB; at 6 GB of input CPU 6644 -> 4984 s, shuffle 1.67 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 1.55 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 411 -> 411 MB; with hot keys, at 1 GB of input CPU 4102 -> 2758 s, shuffle 0.31 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 118 -> 118 MB.

@@ -48,6 +48,13 @@ def _use_rocksdb(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB)
 
 
+def _use_one_store_per_join(spark: SparkSession) -> None:
+    """Joins keep both sides in one state store a partition, where the older default has four to open, commit and
+    upload in every batch. Needs RocksDB; a job restarted from an older checkpoint keeps the stores it has."""
+    if spark.conf.get("spark.sql.streaming.stateStore.providerClass") == ROCKSDB:
+        spark.conf.set("spark.sql.streaming.join.stateFormatVersion", "3")
+
+
 def read_stream(spark: SparkSession, folder: str, schema: str | StructType, files_per_batch: int | None = None) -> DataFrame:
     """A stream over the Parquet files arriving in `folder`, oldest first."""
     reader = spark.readStream.schema(schema)
@@ -184,6 +191,7 @@ def start_refund_matches(spark: SparkSession, orders: str, refunds: str, out_pat
     once. An order is forgotten once no refund can match it any more, and a refund once no order
     can, so the state follows the window and not the history."""
     _use_rocksdb(spark)
+    _use_one_store_per_join(spark)
     # A row of the last allowed day must not count as late, so the watermark waits one day more.
     delay = f"{late_days + 1} days"
     day = lambda column: parse_iso_date(column).cast("timestamp")

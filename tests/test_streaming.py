@@ -88,3 +88,28 @@ def test_report_stays_readable_while_the_next_one_is_published(spark, sf001):
     list(_split(orders, src, [F.col("region") != "Brennmoor"]))
     second = _run(jobs.start_order_revenue, spark, src, f"{base}/out", f"{base}/ckpt")
     assert _rows(first) == before != _rows(second)
+
+
+def test_refunds_match_once_across_a_restart_with_one_state_store_per_join(spark):
+    src, base = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="run-")
+
+    def arrive(orders, refunds):
+        sold = spark.createDataFrame(orders, "order_id string, customer_id string, order_date string")
+        paid = spark.createDataFrame(refunds, jobs.REFUND_SCHEMA)
+        sold.coalesce(1).write.mode("append").parquet(f"{src}/orders")
+        paid.coalesce(1).write.mode("append").parquet(f"{src}/refunds")
+        query = jobs.start_refund_matches(spark, f"{src}/orders", f"{src}/refunds", f"{base}/out", f"{base}/ckpt", files_per_batch=1)
+        jobs.run_to_end(query)
+        return query.lastProgress["stateOperators"]
+
+    first = ("o1", "c1", "2023-03-01")
+    arrive([first, first, ("o2", "c2", "2023-03-02"), (None, "c3", "2023-03-01"), ("o4", None, "2023-03-01"), ("o5", "c5", "2023-02-30")],
+           [("r1", "o1", "c1", 5.0, "2023-03-03"), ("r3", "o3", "c3", 7.0, "2023-03-03"), ("r4", "o4", None, 1.0, "2023-03-03"),
+            ("r6", "o5", "c5", 1.0, "2023-03-03")])
+    # Repeats of both, the order of a refund that came before it, refunds without id and one that is too late.
+    state = arrive([first, ("o3", "c3", "2023-03-01")],
+                   [("r1", "o1", "c1", 5.0, "2023-03-03"), ("r2", "o2", "c2", None, "2023-03-05"), (None, "o2", "c2", 9.0, "2023-03-05"),
+                    (None, "o2", "c2", 9.0, "2023-03-05"), ("r5", "o1", "c1", 2.0, "2023-07-01")])
+    got = spark.read.parquet(f"{base}/out").select("return_id", "order_id", "days", "refund_amount").collect()
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, [("r1", "o1", 2, 5.0), ("r3", "o3", 2, 7.0), ("r2", "o2", 3, None), (None, "o2", 3, 9.0)]))
+    assert [x["numStateStoreInstances"] for x in state] == [x["numShufflePartitions"] for x in state]
