refund_stream_match: write state without looking every key up to count rows

Symptom: matching refunds takes far more CPU than its input needs, most of it in the state store.
Evidence: event logs and state metrics of the stream put two thirds of its task time into state updates and removals; by default each of them first reads the key, only to keep the number of stored rows.
Fix: the job turns that count off unless the session has set the option itself; numRowsTotal of its progress is then 0.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 4060 -> 2503 s, shuffle 0.32 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 118 -> 118 MB; at 6 GB of input CPU 6644 -> 4984 s, shuffle 1.67 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 1.55 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 411 -> 411 MB; with hot keys, at 1 GB of input CPU 4102 -> 2758 s, shuffle 0.31 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 118 -> 118 MB.

@@ -55,6 +55,14 @@ def _use_one_store_per_join(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.streaming.join.stateFormatVersion", "3")
 
 
+def _write_state_without_counting(spark: SparkSession) -> None:
+    """RocksDB looks a key up before each write and removal only to count the rows it holds. Sessions that monitor
+    `numRowsTotal` set this option to true and keep the count."""
+    key = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
+    if spark.conf.get(key, None) is None:
+        spark.conf.set(key, "false")
+
+
 def read_stream(spark: SparkSession, folder: str, schema: str | StructType, files_per_batch: int | None = None) -> DataFrame:
     """A stream over the Parquet files arriving in `folder`, oldest first."""
     reader = spark.readStream.schema(schema)
@@ -192,6 +200,7 @@ def start_refund_matches(spark: SparkSession, orders: str, refunds: str, out_pat
     can, so the state follows the window and not the history."""
     _use_rocksdb(spark)
     _use_one_store_per_join(spark)
+    _write_state_without_counting(spark)
     # A row of the last allowed day must not count as late, so the watermark waits one day more.
     delay = f"{late_days + 1} days"
     day = lambda column: parse_iso_date(column).cast("timestamp")

@@ -113,3 +113,5 @@ def test_refunds_match_once_across_a_restart_with_one_state_store_per_join(spark
     got = spark.read.parquet(f"{base}/out").select("return_id", "order_id", "days", "refund_amount").collect()
     assert sorted(map(str, map(tuple, got))) == sorted(map(str, [("r1", "o1", 2, 5.0), ("r3", "o3", 2, 7.0), ("r2", "o2", 3, None), (None, "o2", 3, 9.0)]))
     assert [x["numStateStoreInstances"] for x in state] == [x["numShufflePartitions"] for x in state]
+    # Rows are written without being looked up only to count them.
+    assert not any(x["numRowsTotal"] for x in state)
