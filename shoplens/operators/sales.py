sales_cube: cube a small table of cells instead of every order

Symptom: tasks hold more rows than fit in memory and spill; the spill grows with the orders.
Evidence: with two distinct counts, the cube copied every order 24 times and kept a row per level, order and customer. On 60 times the orders of sf0.1, event logs show 683 MB spilled and 535 MB of memory in the largest task.
Fix: each order or customer is counted in its first cell (month, region, category) of every group. These counts add up, so only the sums per cell are cubed.
Effect: at 1 GB of input CPU 735 -> 294 s, shuffle 1.20 -> 0.95 GB, spill 0.49 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 44 -> 10 s, peak JVM execution memory of a task 889 -> 873 MB; at 6 GB of input CPU 3302 -> 1030 s, shuffle 7.02 -> 5.77 GB, spill 3.40 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 87 -> 18 s, peak JVM execution memory of a task 1778 -> 1913 MB; with hot keys, at 1 GB of input CPU 535 -> 279 s, shuffle 1.15 -> 0.90 GB, spill 0.46 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 31 -> 10 s, peak JVM execution memory of a task 889 -> 806 MB.

@@ -400,15 +400,43 @@ def customer_return_profile(orders: DataFrame, returns: DataFrame) -> DataFrame:
 def sales_cube(clean: DataFrame) -> DataFrame:
     """Revenue, orders and customers for every subset of month, region and category. A dimension that
     is summed over is NULL and has its flag set, so it differs from the group of orders without
-    category. Distinct orders and customers are counted anew at each level."""
+    category. Distinct orders and customers are counted anew at each level.
+
+    An order or customer counts in the first of its cells (month, region, category) in each group. Such
+    counts add up over cells, so only the small table of cells is cubed and not every order."""
     dims = {"order_month": "all_months", "region": "all_regions", "category": "all_categories"}
-    flags = [(F.grouping(d) == 1).alias(flag) for d, flag in dims.items()]
-    cube = clean.cube(*dims).agg(
-        *flags,
-        exact_sum("amount").alias("revenue"),
-        F.count_distinct("order_id").alias("orders"),
-        F.count_distinct("customer_id").alias("customers"),
+    month, region, category = dims
+    cells = (
+        clean.select(*dims, as_money("amount").alias("_money"), "order_id", "customer_id")
+        .unpivot([*dims, "_money"], ["order_id", "customer_id"], "_kind", "_id")
+        .groupBy((F.col("_kind") == "order_id").alias("_is_order"), "_id", *dims)
+        .agg(F.sum("_money").alias("_money"))
+    )
+    # Levels are numbered as by grouping_id(): the bits of the dimensions that are summed over.
+    bits = {month: 4, region: 2, category: 1}
+    known = F.col("_id").isNotNull()
+    counts_at = {0: known}
+    # These three orders begin with every subset of the dimensions; levels of one order share its sort.
+    for order in ((month, region, category), (region, category, month), (category, month, region)):
+        for n in range(3):
+            level = sum(bits[d] for d in order[n:])
+            if level not in counts_at:
+                group = Window.partitionBy("_is_order", "_id", *order[:n]).orderBy(*order[n:])
+                cells = cells.withColumn(f"_first_{level}", F.row_number().over(group) == 1)
+                counts_at[level] = known & F.col(f"_first_{level}")
+
+    is_order = F.col("_is_order")
+    by_cell = cells.groupBy(*dims).agg(
+        F.sum(F.when(is_order, F.col("_money"))).alias("_money"),
+        *(F.count_if(is_order & first).alias(f"orders_{level}") for level, first in counts_at.items()),
+        *(F.count_if(~is_order & first).alias(f"customers_{level}") for level, first in counts_at.items()),
     )
+
+    def count(name: str):
+        return F.get(F.array(*(F.sum(f"{name}_{level}") for level in range(8))), F.grouping_id()).alias(name)
+
+    flags = [(F.grouping(d) == 1).alias(flag) for d, flag in dims.items()]
+    cube = by_cell.cube(*dims).agg(*flags, F.sum("_money").cast("double").alias("revenue"), count("orders"), count("customers"))
     return cube.select(*dims, *dims.values(), "revenue", "orders", "customers")
 
 

@@ -127,3 +127,25 @@ def test_customer_master_keeps_only_agreed_values(spark):
     assert [tuple(r) for r in got] == [
         ("C1", "Ann", "a@x.org", "Oslo", 41, "01234", False), ("C2", "Bo", None, None, 5, None, True),
     ]
+
+
+def test_cube_counts_anew_at_each_level_but_cubes_only_cells(spark):
+    rows = [
+        ("O1", "C1", "2023-01", "R1", "Books", 1.1), ("O1", "C1", "2023-01", "R1", "Toys", 2.2), ("O1", "C2", "2023-02", "R1", "Books", 3.3),
+        ("O2", "C1", "2023-02", "R2", "Toys", 0.0), ("O3", "C1", "2023-01", "R2", None, 5.5), ("O3", "C1", "2023-01", "R2", None, 5.5),
+        (None, "C3", "2023-01", "R1", "Books", 7.0), ("O4", None, None, None, None, None), ("O5", "C2", "2023-02", None, "Books", None),
+        ("C1", "O1", "2023-03", "", "", 1.0), (None, None, "2023-04", "R1", "Toys", 4.0),
+    ]
+    clean = spark.createDataFrame(rows, "order_id string, customer_id string, order_month string, region string, category string, amount double")
+    cube = sales.sales_cube(clean)
+    want = spark.sql("""
+        SELECT order_month, region, category, grouping(order_month) = 1 AS all_months, grouping(region) = 1 AS all_regions,
+               grouping(category) = 1 AS all_categories, CAST(sum(CAST(amount AS DECIMAL(18, 2))) AS DOUBLE) AS revenue,
+               count(DISTINCT order_id) AS orders, count(DISTINCT customer_id) AS customers
+        FROM {clean} GROUP BY CUBE (order_month, region, category)""", clean=clean)
+    assert [(f.name, f.dataType) for f in cube.schema] == [(f.name, f.dataType) for f in want.schema]
+    assert sorted(map(str, cube.collect())) == sorted(map(str, want.collect()))
+    assert sales.sales_cube(clean.limit(0)).count() == 0
+    plan = cube._jdf.queryExecution().optimizedPlan().toString()
+    cubed = [line for line in plan.splitlines() if "Expand" in line and "spark_grouping_id" in line]
+    assert cubed and not any("customer_id" in line for line in cubed)
